@@ -8,9 +8,13 @@ pass ``out=`` to choose another location.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators import analyses
+from tallyhouse.operators import analyses, quality
+from tallyhouse.sources import store
 from tallyhouse.sources.tables import read_source
 
 
@@ -76,3 +80,78 @@ def inventory_status(spark: SparkSession, root: str) -> DataFrame:
 
 def cancel_return_rates(spark: SparkSession, root: str) -> DataFrame:
     return analyses.cancel_return_rates(read_source(spark, root))
+
+
+def dq_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_row_counts(read_source(spark, root))
+
+
+def dq_duplicate_customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_duplicate_customer_emails(read_source(spark, root))
+
+
+def dq_duplicate_employee_emails(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_duplicate_employee_emails(read_source(spark, root))
+
+
+def dq_orders_without_customer(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_orders_without_customer(read_source(spark, root))
+
+
+def dq_orders_without_employee(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_orders_without_employee(read_source(spark, root))
+
+
+def dq_orders_without_branch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_orders_without_branch(read_source(spark, root))
+
+
+def dq_details_without_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_details_without_order(read_source(spark, root))
+
+
+def dq_details_without_product(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_details_without_product(read_source(spark, root))
+
+
+def dq_orders_before_registration(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_orders_before_registration(read_source(spark, root))
+
+
+def dq_employee_branch_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_employee_branch_mismatch(read_source(spark, root))
+
+
+def dq_orders_without_details(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_orders_without_details(read_source(spark, root))
+
+
+def dq_duplicate_order_products(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_duplicate_order_products(read_source(spark, root))
+
+
+def dq_invalid_line_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_invalid_line_values(read_source(spark, root))
+
+
+def dq_invalid_product_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_invalid_product_values(read_source(spark, root))
+
+
+def dq_products_per_order(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_products_per_order(read_source(spark, root))
+
+
+def dq_order_date_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_order_date_range(read_source(spark, root))
+
+
+def run_quality_checks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run every quality check in one job and append the counts, stamped with the run time, to
+    ``<out>/quality_checks`` for later comparison; returns this run's counts."""
+    target = f"{store.output_dir(spark, out, 'quality')}/quality_checks"
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    results = quality.run_quality_checks(read_source(spark, root)).withColumn("checked_at", F.lit(run_at))
+    results.coalesce(1).write.mode("append").parquet(target)
+    written = spark.read.parquet(target).where(F.col("checked_at") == F.lit(run_at))
+    return written.select("check_name", "violations")
