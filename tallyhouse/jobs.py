@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import analyses, quality
+from tallyhouse.operators import analyses, quality, views
 from tallyhouse.sources import store
 from tallyhouse.sources.tables import read_source
 
@@ -155,3 +155,23 @@ def run_quality_checks(spark: SparkSession, root: str, out: str | None = None) -
     results.coalesce(1).write.mode("append").parquet(target)
     written = spark.read.parquet(target).where(F.col("checked_at") == F.lit(run_at))
     return written.select("check_name", "violations")
+
+
+def vw_sales_details(spark: SparkSession, root: str) -> DataFrame:
+    return views.vw_sales_details(read_source(spark, root))
+
+
+def vw_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    return views.vw_order_summary(read_source(spark, root))
+
+
+def vw_product_performance(spark: SparkSession, root: str) -> DataFrame:
+    return views.vw_product_performance(read_source(spark, root))
+
+
+def vw_inventory_status(spark: SparkSession, root: str) -> DataFrame:
+    return views.vw_inventory_status(read_source(spark, root))
+
+
+def view_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return views.view_row_counts(read_source(spark, root))
