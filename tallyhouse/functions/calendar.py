@@ -6,6 +6,8 @@ not depend on the session time zone for zone-free values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,8 @@ def round_ntz_to_second(ts: Column) -> Column:
         F.minute(shifted),
         F.second(shifted).cast("decimal(8,6)"),
     )
+
+
+def ntz_literal(ts: dt.datetime) -> Column:
+    """A zone-free timestamp literal; a plain ``lit(datetime)`` would pass through the session zone."""
+    return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import analyses, quality, views
+from tallyhouse.functions.calendar import ntz_literal
+from tallyhouse.operators import analyses, contracts, quality, views
 from tallyhouse.sources import store
 from tallyhouse.sources.tables import read_source
 
@@ -151,9 +152,9 @@ def run_quality_checks(spark: SparkSession, root: str, out: str | None = None) -
     ``<out>/quality_checks`` for later comparison; returns this run's counts."""
     target = f"{store.output_dir(spark, out, 'quality')}/quality_checks"
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    results = quality.run_quality_checks(read_source(spark, root)).withColumn("checked_at", F.lit(run_at))
+    results = quality.run_quality_checks(read_source(spark, root)).withColumn("checked_at", ntz_literal(run_at))
     results.coalesce(1).write.mode("append").parquet(target)
-    written = spark.read.parquet(target).where(F.col("checked_at") == F.lit(run_at))
+    written = spark.read.parquet(target).where(F.col("checked_at") == ntz_literal(run_at))
     return written.select("check_name", "violations")
 
 
@@ -175,3 +176,31 @@ def vw_inventory_status(spark: SparkSession, root: str) -> DataFrame:
 
 def view_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return views.view_row_counts(read_source(spark, root))
+
+
+def check_required_and_length(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.check_required_and_length(read_source(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.check_unique_keys(read_source(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.check_foreign_keys(read_source(spark, root))
+
+
+def check_range_rules(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.check_range_rules(read_source(spark, root))
+
+
+def check_generation_preconditions(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.check_generation_preconditions(read_source(spark, root))
+
+
+def check_branch_staffing(spark: SparkSession, root: str) -> DataFrame:
+    return contracts.check_branch_staffing(read_source(spark, root))
+
+
+def assign_surrogate_keys(spark: SparkSession, root: str, start_after: int = 0) -> DataFrame:
+    return contracts.assign_surrogate_keys(read_source(spark, root), start_after)
