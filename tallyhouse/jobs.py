@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ntz_literal
-from tallyhouse.operators import analyses, contracts, quality, views
+from tallyhouse.operators import analyses, contracts, quality, views, warehouse
 from tallyhouse.sources import store
 from tallyhouse.sources.tables import read_source
 
@@ -204,3 +204,53 @@ def check_branch_staffing(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, root: str, start_after: int = 0) -> DataFrame:
     return contracts.assign_surrogate_keys(read_source(spark, root), start_after)
+
+
+def _load_time(load_ts: dt.datetime | None) -> dt.datetime:
+    return (load_ts or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None, microsecond=0)
+
+
+def load_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.load_dim_date(read_source(spark, root))
+
+
+def load_dim_customer(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return warehouse.load_dim_customer(read_source(spark, root), _load_time(load_ts))
+
+
+def load_dim_product(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return warehouse.load_dim_product(read_source(spark, root), _load_time(load_ts))
+
+
+def load_dim_branch(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return warehouse.load_dim_branch(read_source(spark, root), _load_time(load_ts))
+
+
+def load_dim_employee(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return warehouse.load_dim_employee(read_source(spark, root), _load_time(load_ts))
+
+
+def _first_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None):
+    src = read_source(spark, root)
+    return src, warehouse.build_warehouse(src, _load_time(load_ts))
+
+
+def load_fact_sales(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return _first_load(spark, root, load_ts)[1].fact_sales
+
+
+def reconcile_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    src, wh = _first_load(spark, root, load_ts)
+    return warehouse.reconcile_load(src, wh)
+
+
+def load_summary(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return warehouse.load_summary(_first_load(spark, root, load_ts)[1])
+
+
+def fact_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return warehouse.fact_preview(_first_load(spark, root)[1], n)
+
+
+def star_join_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return warehouse.star_join_preview(_first_load(spark, root)[1], n)
