@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ntz_literal
-from tallyhouse.operators import analyses, contracts, quality, views, warehouse
+from tallyhouse.operators import analyses, contracts, measures, quality, reports, views, warehouse
 from tallyhouse.sources import store
 from tallyhouse.sources.tables import read_source
 
@@ -254,3 +254,62 @@ def fact_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def star_join_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return warehouse.star_join_preview(_first_load(spark, root)[1], n)
+
+
+def sales_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.sales_measures(_first_load(spark, root)[1])
+
+
+def evaluate_measures(
+    spark: SparkSession,
+    root: str,
+    names: tuple[str, ...] = ("net_sales", "total_profit", "profit_margin", "completed_orders"),
+    by: tuple[str, ...] = ("calendar_year", "category_name"),
+    filters: dict | None = None,
+) -> DataFrame:
+    """Measures by dimension attributes under slicer filters; by default yearly results per category."""
+    return measures.evaluate_measures(_first_load(spark, root)[1], names, by, filters).orderBy(*by)
+
+
+def _report(name: str, spark: SparkSession, root: str, filters: dict | None) -> DataFrame:
+    return reports.REPORTS[name](_first_load(spark, root)[1], filters)
+
+
+def report_executive_kpis(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_executive_kpis", spark, root, filters)
+
+
+def report_monthly_net_sales(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_monthly_net_sales", spark, root, filters)
+
+
+def report_net_sales_by_category(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_net_sales_by_category", spark, root, filters)
+
+
+def report_net_sales_by_branch(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_net_sales_by_branch", spark, root, filters)
+
+
+def report_top_products(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_top_products", spark, root, filters)
+
+
+def report_status_distribution(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_status_distribution", spark, root, filters)
+
+
+def report_product_details(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_product_details", spark, root, filters)
+
+
+def report_top_customers(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_top_customers", spark, root, filters)
+
+
+def report_net_sales_by_city(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_net_sales_by_city", spark, root, filters)
+
+
+def report_top_employees(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
+    return _report("report_top_employees", spark, root, filters)
