@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ntz_literal
 from tallyhouse.operators import analyses, contracts, measures, quality, reports, views, warehouse
+from tallyhouse.plans import ingest as ingest_plan
+from tallyhouse.plans import load as load_plan
 from tallyhouse.sources import store
-from tallyhouse.sources.tables import read_source
+from tallyhouse.sources.tables import WAREHOUSE_ORDER, read_source
 
 
 def overall_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -313,3 +315,40 @@ def report_net_sales_by_city(spark: SparkSession, root: str, filters: dict | Non
 
 def report_top_employees(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:
     return _report("report_top_employees", spark, root, filters)
+
+
+def ingest_operational_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed, constraint-checked copies of the raw tables under ``<out>/accepted``, rejects in
+    ``<out>/quarantine``; returns per-table counts."""
+    return ingest_plan.ingest(spark, read_source(spark, root), store.output_dir(spark, out, "ingest"))
+
+
+def load_warehouse(spark: SparkSession, root: str, out: str | None = None, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Ingest the raw tables, load the accepted rows into the warehouse at ``<out>/warehouse`` and
+    publish it; returns the row count of each published table."""
+    base = store.output_dir(spark, out, "warehouse")
+    ingest_plan.ingest(spark, read_source(spark, root), f"{base}/ingest")
+    src = ingest_plan.accepted_source(spark, f"{base}/ingest")
+    version = load_plan.load_warehouse(spark, src, f"{base}/warehouse", _load_time(load_ts))
+    return load_plan.version_counts(spark, f"{base}/warehouse", version, WAREHOUSE_ORDER, "table_name")
+
+
+def sales_dashboard_refresh(
+    spark: SparkSession, root: str, out: str | None = None, load_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Nightly refresh: load and publish the warehouse, then publish the ten report datasets from
+    it. A failed load raises before any dataset is written."""
+    base = store.output_dir(spark, out, "dashboard")
+    ingest_plan.ingest(spark, read_source(spark, root), f"{base}/ingest")
+    src = ingest_plan.accepted_source(spark, f"{base}/ingest")
+    load_plan.load_warehouse(spark, src, f"{base}/warehouse", _load_time(load_ts))
+    wh = load_plan.read_warehouse(spark, f"{base}/warehouse")
+    version = load_plan.publish_reports(spark, wh, f"{base}/reports")
+    return load_plan.version_counts(spark, f"{base}/reports", version, list(reports.REPORTS), "dataset_name")
+
+
+def materialize_reporting_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the four reporting views as tables, replacing earlier versions atomically."""
+    base = store.output_dir(spark, out, "views")
+    version = load_plan.publish_views(spark, read_source(spark, root), base)
+    return load_plan.version_counts(spark, base, version, list(views.VIEWS), "view_name")
