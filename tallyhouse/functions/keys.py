@@ -55,19 +55,28 @@ def assign_hashed_keys(
 
 def number_in_order(
     df: DataFrame,
-    order_by: Sequence[Column | str],
+    column: str,
     name: str,
     start_after: int = 0,
+    descending: bool = False,
     slices: int | None = None,
 ) -> DataFrame:
-    """Number rows consecutively in ``order_by`` order (rows must be unique in it).
+    """Number rows consecutively by the numeric ``column`` (values must be unique and non-null).
 
-    Rows are range-partitioned on the ordering, so slice ``i`` precedes slice ``i + 1``; the number
-    of a row is its slice's offset plus its rank inside the slice.
+    Slice boundaries are approximate quantiles of the column, computed once (at most ``slices``
+    numbers reach the driver); a row's slice is the number of boundaries below its value, so slice
+    ``i`` holds smaller values than slice ``i + 1`` however often the input is re-evaluated.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *_cols(order_by)).withColumn("_slice", F.spark_partition_id())
-    return _number_within_slices(sliced, order_by, name, start_after)
+    probabilities = [i / n for i in range(1, n)]
+    bounds = sorted(set(df.approxQuantile(column, probabilities, 0.001))) if probabilities else []
+    if bounds:
+        below = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col(column)))
+        slice_of = (F.lit(len(bounds)) - below) if descending else below
+    else:
+        slice_of = F.lit(0)
+    order = [F.col(column).desc() if descending else F.col(column).asc()]
+    return _number_within_slices(df.withColumn("_slice", slice_of.cast("int")), order, name, start_after)
 
 
 def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
@@ -76,5 +85,5 @@ def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     Only the distinct values are ranked; the ranks are joined back on the value.
     """
     values = df.select(value).where(F.col(value).isNotNull()).distinct()
-    ranked = number_in_order(values, [F.col(value).desc()], name)
+    ranked = number_in_order(values, value, name, descending=True)
     return df.join(ranked, value, "left")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ntz_literal
-from tallyhouse.operators import analyses, contracts, measures, quality, reports, views, warehouse
+from tallyhouse.operators import analyses, contracts, generate, measures, quality, reports, views, warehouse
+from tallyhouse.plans import bootstrap as bootstrap_plan
 from tallyhouse.plans import ingest as ingest_plan
 from tallyhouse.plans import load as load_plan
 from tallyhouse.sources import store
@@ -352,3 +353,41 @@ def materialize_reporting_views(spark: SparkSession, root: str, out: str | None
     base = store.output_dir(spark, out, "views")
     version = load_plan.publish_views(spark, read_source(spark, root), base)
     return load_plan.version_counts(spark, base, version, list(views.VIEWS), "view_name")
+
+
+def generate_customers(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Generated customers over the stored cities; by default as many as the stored customers."""
+    src = read_source(spark, root)
+    return generate.generate_customers(spark, src.cities, n if n is not None else src.customers.count())
+
+
+def generate_orders(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    """Generated orders over the stored customers, branches and employees; by default as many as
+    the stored distinct orders. Refuses when an active branch has no active employee."""
+    src = read_source(spark, root)
+    n = n if n is not None else src.order_headers.select("order_id").distinct().count()
+    return generate.generate_orders(spark, src.customers, src.branches, src.employees, n)
+
+
+def generate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Generated lines for every stored order over the stored active products."""
+    src = read_source(spark, root)
+    return generate.generate_order_lines(src.order_headers, src.products)
+
+
+def generation_summary(spark: SparkSession, root: str) -> DataFrame:
+    src = read_source(spark, root)
+    return generate.generation_summary(src.customers, src.order_headers, src.order_details)
+
+
+def bootstrap_generated_dataset(
+    spark: SparkSession,
+    root: str,
+    n_customers: int = 200,
+    n_orders: int = 2000,
+    out: str | None = None,
+) -> DataFrame:
+    """Generate customers, orders and lines from the stored master tables and publish all three
+    under ``out``, after the generation preconditions and the staffing check pass."""
+    masters = read_source(spark, root)
+    return bootstrap_plan.bootstrap(spark, masters, n_customers, n_orders, store.output_dir(spark, out, "generated"))
