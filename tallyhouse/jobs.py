@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ntz_literal
-from tallyhouse.operators import analyses, contracts, generate, measures, quality, reports, views, warehouse
+from tallyhouse.operators import analyses, approx, contracts, generate, measures, quality, reports, views, warehouse
 from tallyhouse.plans import bootstrap as bootstrap_plan
 from tallyhouse.plans import ingest as ingest_plan
+from tallyhouse.plans import layouts
 from tallyhouse.plans import load as load_plan
 from tallyhouse.sources import store
 from tallyhouse.sources.tables import WAREHOUSE_ORDER, read_source
@@ -391,3 +392,29 @@ def bootstrap_generated_dataset(
     under ``out``, after the generation preconditions and the staffing check pass."""
     masters = read_source(spark, root)
     return bootstrap_plan.bootstrap(spark, masters, n_customers, n_orders, store.output_dir(spark, out, "generated"))
+
+
+def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_buyers(read_source(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(read_source(spark, root))
+
+
+def write_orders_partitioned(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the distinct orders in status and year folders; returns the table read back."""
+    path = f"{store.output_dir(spark, out, 'layouts')}/orders_by_status_year"
+    return layouts.write_orders_partitioned(spark, read_source(spark, root), path)
+
+
+def write_lines_bucketed_by_order(
+    spark: SparkSession, root: str, database: str = "tallyhouse_layouts", buckets: int = 16
+) -> DataFrame:
+    """Store orders and lines bucketed by order id as catalog tables; returns their join."""
+    return layouts.write_lines_bucketed_by_order(spark, read_source(spark, root), database, buckets)
+
+
+def write_clustered_copies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store one sorted copy of orders or lines per foreign key; returns each copy's size."""
+    return layouts.write_clustered_copies(spark, read_source(spark, root), store.output_dir(spark, out, "clustered"))
