@@ -20,6 +20,7 @@ from tallyhouse.plans import ingest as ingest_plan
 from tallyhouse.plans import layouts
 from tallyhouse.plans import load as load_plan
 from tallyhouse.sources import store
+from tallyhouse.streaming import orders as order_stream
 from tallyhouse.sources.tables import WAREHOUSE_ORDER, read_source
 
 
@@ -418,3 +419,26 @@ def write_lines_bucketed_by_order(
 def write_clustered_copies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store one sorted copy of orders or lines per foreign key; returns each copy's size."""
     return layouts.write_clustered_copies(spark, read_source(spark, root), store.output_dir(spark, out, "clustered"))
+
+
+def _ingest_stream(spark: SparkSession, root: str, base: str) -> str:
+    """Run the order-line stream over the folder's header and line files until it has consumed
+    every available file; re-running with the same ``base`` resumes from its checkpoint."""
+    headers = order_stream.read_stream(spark, root, "order_headers", "order_headers*.parquet")
+    details = order_stream.read_stream(spark, root, "order_details", "order_details*.parquet")
+    sink = f"{base}/order_lines"
+    query = order_stream.start_line_ingest(headers, details, sink, f"{base}/_checkpoint")
+    query.awaitTermination()
+    return sink
+
+
+def stream_order_line_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream headers and lines into a de-duplicated, joined line table; returns the table."""
+    sink = _ingest_stream(spark, root, store.output_dir(spark, out, "stream"))
+    return spark.read.parquet(sink).select(*order_stream.LINE_COLUMNS)
+
+
+def stream_daily_completed_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily completed orders, units, net sales and profit over the streamed line table."""
+    sink = _ingest_stream(spark, root, store.output_dir(spark, out, "stream"))
+    return order_stream.daily_completed_sales(spark.read.parquet(sink), read_source(spark, root).products)
