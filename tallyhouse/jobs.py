@@ -261,8 +261,12 @@ def star_join_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return warehouse.star_join_preview(_first_load(spark, root)[1], n)
 
 
+def _reporting_load(spark: SparkSession, root: str) -> warehouse.Warehouse:
+    return warehouse.build_reporting_warehouse(read_source(spark, root), _load_time(None))
+
+
 def sales_measures(spark: SparkSession, root: str) -> DataFrame:
-    return measures.sales_measures(_first_load(spark, root)[1])
+    return measures.sales_measures(_reporting_load(spark, root))
 
 
 def evaluate_measures(
@@ -273,11 +277,11 @@ def evaluate_measures(
     filters: dict | None = None,
 ) -> DataFrame:
     """Measures by dimension attributes under slicer filters; by default yearly results per category."""
-    return measures.evaluate_measures(_first_load(spark, root)[1], names, by, filters).orderBy(*by)
+    return measures.evaluate_measures(_reporting_load(spark, root), names, by, filters).orderBy(*by)
 
 
 def _report(name: str, spark: SparkSession, root: str, filters: dict | None) -> DataFrame:
-    return reports.REPORTS[name](_first_load(spark, root)[1], filters)
+    return reports.REPORTS[name](_reporting_load(spark, root), filters)
 
 
 def report_executive_kpis(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:

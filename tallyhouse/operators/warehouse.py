@@ -237,6 +237,20 @@ def build_warehouse(src: Source, load_ts: dt.datetime, previous: Warehouse | Non
     return Warehouse(**{**dims.__dict__, "fact_sales": load_fact_sales(src, dims, load_ts)})
 
 
+def build_reporting_warehouse(src: Source, load_ts: dt.datetime) -> Warehouse:
+    """Like :func:`build_warehouse` on an empty warehouse, but the fact carries no ``sales_key``:
+    measures and reports never read it, so its numbering pass is skipped."""
+    dims = {
+        "dim_date": load_dim_date(src),
+        "dim_customer": load_dim_customer(src, load_ts),
+        "dim_product": load_dim_product(src, load_ts),
+        "dim_branch": load_dim_branch(src, load_ts),
+        "dim_employee": load_dim_employee(src, load_ts),
+    }
+    partial = Warehouse(**dims, fact_sales=None)
+    return Warehouse(**dims, fact_sales=fact_rows(src, partial, load_ts))
+
+
 def source_counts(src: Source) -> DataFrame:
     """Distinct ids of the four entity tables and distinct line ids, in one job."""
     parts = [
