@@ -4,11 +4,14 @@ The raw feeds repeat rows: two header rows with the same ``order_id`` are identi
 likewise two line rows with the same ``order_detail_id``. So de-duplicating on the key equals a
 full-row ``DISTINCT`` while hashing one column instead of all of them.
 
-Lines are joined to their order *before* they are de-duplicated. The sort-merge join already
-hash-partitions both sides on ``order_id``; an aggregate keyed by ``(order_id, order_detail_id)``
-is clustered by that partitioning, so the de-duplication needs no shuffle of its own. Order ids
-are never hot (an order has at most a dozen lines), so this exchange is free of skew even though a
-single customer or product may carry a large share of all rows.
+Lines are hash-partitioned by ``order_id`` once. Every later step keyed by a set of columns that
+includes ``order_id`` is clustered by that partitioning and needs no shuffle of its own: the
+de-duplication on ``(order_id, order_detail_id)``, a sort-merge join with the orders (whose own
+de-duplication is partitioned the same way), and aggregates to order grain or to
+``(product_id, order_id)``. If Spark broadcasts the orders instead, the partitioning survives
+the broadcast join. Order ids are never hot (an order has at most a dozen lines), so this one
+exchange is free of skew even though a single customer or product may carry a large share of
+all rows.
 """
 
 from __future__ import annotations
@@ -32,9 +35,18 @@ def unique_orders(src: Source, statuses: Iterable[str] | None = None) -> DataFra
     return headers.dropDuplicates(["order_id"])
 
 
+def lines_by_order(src: Source) -> DataFrame:
+    """Raw lines hash-partitioned by ``order_id``."""
+    return src.order_details.repartition("order_id")
+
+
 def unique_lines(src: Source) -> DataFrame:
-    """Distinct order lines, whether or not their order exists."""
-    return src.order_details.dropDuplicates(["order_detail_id"])
+    """Distinct order lines, whether or not their order exists, partitioned by ``order_id``.
+
+    Copies share their ``order_detail_id`` and therefore their ``order_id``, so keying the
+    de-duplication on both is the same as keying it on the line id.
+    """
+    return lines_by_order(src).dropDuplicates(["order_id", "order_detail_id"])
 
 
 def order_lines(src: Source, statuses: Iterable[str] | None = None) -> DataFrame:
@@ -44,7 +56,7 @@ def order_lines(src: Source, statuses: Iterable[str] | None = None) -> DataFrame
     order_status``.
     """
     orders = unique_orders(src, statuses)
-    lines = src.order_details.join(orders, "order_id", "inner")
+    lines = lines_by_order(src).join(orders, "order_id", "inner")
     return lines.dropDuplicates(["order_id", "order_detail_id"])
 
 
