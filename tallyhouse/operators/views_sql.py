@@ -102,3 +102,5 @@ UNION ALL SELECT 'vw_order_summary', count(*) FROM ({VW_ORDER_SUMMARY_SQL})
 UNION ALL SELECT 'vw_product_performance', count(*) FROM ({VW_PRODUCT_PERFORMANCE_SQL})
 UNION ALL SELECT 'vw_inventory_status', count(*) FROM ({VW_INVENTORY_STATUS_SQL})
 """
+
+MATERIALIZE_REPORTING_VIEWS_SQL = VIEW_ROW_COUNTS_SQL

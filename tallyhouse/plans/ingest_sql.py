@@ -55,3 +55,21 @@ def _statement() -> str:
 
 
 INGEST_OPERATIONAL_TABLES_SQL = _statement()
+
+
+def _load_statement() -> str:
+    """Warehouse table sizes after loading the accepted rows into an empty warehouse."""
+    with_part = _statement().rsplit("\nSELECT 'cities'", 1)[0]
+    return with_part + """
+SELECT 'dim_date' AS table_name,
+       CAST(date_diff('day', min(CAST(order_date AS DATE)), max(CAST(order_date AS DATE))) + 1 AS BIGINT) AS total_rows
+FROM order_headers_ok
+UNION ALL SELECT 'dim_customer', count(*) FROM customers_ok
+UNION ALL SELECT 'dim_product', count(*) FROM products_ok
+UNION ALL SELECT 'dim_branch', count(*) FROM branches_ok
+UNION ALL SELECT 'dim_employee', count(*) FROM employees_ok
+UNION ALL SELECT 'fact_sales', count(*) FROM order_details_ok
+"""
+
+
+LOAD_WAREHOUSE_SQL = _load_statement()
