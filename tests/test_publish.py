@@ -27,10 +27,10 @@ def test_ingest_counts_add_up(ingested, spark):
     out, counts = ingested
     for r in counts.values():
         assert r["rows_read"] >= r["rows_loaded"] + r["rows_rejected"]
-    lines = spark.read.parquet(f"{out}/accepted/order_details.parquet")
-    orders = spark.read.parquet(f"{out}/accepted/order_headers.parquet")
+    lines = ingest.accepted_table(spark, out, "order_details")
+    orders = ingest.accepted_table(spark, out, "order_headers")
     assert lines.join(orders, "order_id", "left_anti").count() == 0
-    reasons = spark.read.parquet(f"{out}/quarantine/order_details").select(F.explode("rejected_because")).distinct()
+    reasons = ingest.quarantined_table(spark, out, "order_details").select(F.explode("rejected_because")).distinct()
     assert reasons.count() > 0
 
 
@@ -51,9 +51,9 @@ def test_publish_rerun_and_failed_load(spark, ingested):
     )
     # Raw rows include lines of unknown products: the fact falls short and nothing is published.
     with pytest.raises(load.LoadAuditError):
-        load.load_warehouse(spark, read_source(spark, out + "/accepted").replace(
-            order_details=spark.read.parquet(f"{out}/quarantine/order_details").drop("rejected_because")
-            .unionByName(spark.read.parquet(f"{out}/accepted/order_details.parquet"))
+        load.load_warehouse(spark, src.replace(
+            order_details=ingest.quarantined_table(spark, out, "order_details").drop("rejected_because")
+            .unionByName(ingest.accepted_table(spark, out, "order_details"))
         ), root, T1)
     assert store.latest_version(spark, root) == second
 
