@@ -145,6 +145,13 @@ def dq_invalid_product_values(src: Source) -> DataFrame:
     )
 
 
+def dq_status_distribution(src: Source) -> DataFrame:
+    """Share of all distinct orders per exact status: the same figures as the status analysis."""
+    from tallyhouse.operators.analyses import order_status_distribution
+
+    return order_status_distribution(src)
+
+
 def dq_products_per_order(src: Source) -> DataFrame:
     """Minimum, maximum and mean number of distinct lines per order id that has lines."""
     per_order = unique_lines(src).groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))

@@ -95,3 +95,16 @@ def read_version(
     spark: SparkSession, root: str, version_id: str, schemas: Mapping[str, T.StructType]
 ) -> dict[str, DataFrame]:
     return {name: read_back(spark, version_path(root, version_id, name), schema) for name, schema in schemas.items()}
+
+
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append to a catalog table ``database.name``, creating the database and table if missing."""
+    spark = df.sparkSession
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
+    df.write.mode("append").format("parquet").saveAsTable(table)
+
+
+def full_refresh(df: DataFrame, path: str) -> None:
+    """Replace every row stored at ``path`` with ``df``."""
+    write_table(df, path)
