@@ -81,19 +81,24 @@ def scd1(
     surrogate_key: str,
     load_ts: dt.datetime,
     schema_name: str,
+    number_keys: bool = True,
 ) -> DataFrame:
     """Type 1 upsert of ``source`` (one row per natural key) into ``existing``.
 
     The new keys continue after the current maximum; which new row gets which key depends only on
-    the natural key, so a re-run gives the same keys.
+    the natural key, so a re-run gives the same keys. With ``number_keys=False`` (an in-memory star
+    whose keys nobody stores) a new row's key is its natural key and no numbering pass runs.
     """
     schema = WAREHOUSE_SCHEMAS[schema_name]
     attributes = [f.name for f in schema.fields if f.name not in (surrogate_key, natural_key, "dw_load_date")]
     stamp = ntz_literal(load_ts)
     incoming = source.select(natural_key, *attributes)
     if existing is None:
-        inserted = assign_hashed_keys(incoming, [natural_key], surrogate_key).withColumn("dw_load_date", stamp)
-        return conform(inserted, schema)
+        if number_keys:
+            inserted = assign_hashed_keys(incoming, [natural_key], surrogate_key)
+        else:
+            inserted = incoming.withColumn(surrogate_key, F.col(natural_key))
+        return conform(inserted.withColumn("dw_load_date", stamp), schema)
 
     current_max = existing.agg(F.max(surrogate_key)).first()[0] or 0
     old = existing.select(
@@ -147,20 +152,28 @@ def employee_source(src: Source) -> DataFrame:
     )
 
 
-def load_dim_customer(src: Source, load_ts: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
-    return scd1(existing, customer_source(src), "customer_id", "customer_key", load_ts, "dim_customer")
+def load_dim_customer(
+    src: Source, load_ts: dt.datetime, existing: DataFrame | None = None, number_keys: bool = True
+) -> DataFrame:
+    return scd1(existing, customer_source(src), "customer_id", "customer_key", load_ts, "dim_customer", number_keys)
 
 
-def load_dim_product(src: Source, load_ts: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
-    return scd1(existing, product_source(src), "product_id", "product_key", load_ts, "dim_product")
+def load_dim_product(
+    src: Source, load_ts: dt.datetime, existing: DataFrame | None = None, number_keys: bool = True
+) -> DataFrame:
+    return scd1(existing, product_source(src), "product_id", "product_key", load_ts, "dim_product", number_keys)
 
 
-def load_dim_branch(src: Source, load_ts: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
-    return scd1(existing, branch_source(src), "branch_id", "branch_key", load_ts, "dim_branch")
+def load_dim_branch(
+    src: Source, load_ts: dt.datetime, existing: DataFrame | None = None, number_keys: bool = True
+) -> DataFrame:
+    return scd1(existing, branch_source(src), "branch_id", "branch_key", load_ts, "dim_branch", number_keys)
 
 
-def load_dim_employee(src: Source, load_ts: dt.datetime, existing: DataFrame | None = None) -> DataFrame:
-    return scd1(existing, employee_source(src), "employee_id", "employee_key", load_ts, "dim_employee")
+def load_dim_employee(
+    src: Source, load_ts: dt.datetime, existing: DataFrame | None = None, number_keys: bool = True
+) -> DataFrame:
+    return scd1(existing, employee_source(src), "employee_id", "employee_key", load_ts, "dim_employee", number_keys)
 
 
 def fact_rows(src: Source, dims: Warehouse, load_ts: dt.datetime | None = None) -> DataFrame:
@@ -238,14 +251,15 @@ def build_warehouse(src: Source, load_ts: dt.datetime, previous: Warehouse | Non
 
 
 def build_reporting_warehouse(src: Source, load_ts: dt.datetime) -> Warehouse:
-    """Like :func:`build_warehouse` on an empty warehouse, but the fact carries no ``sales_key``:
-    measures and reports never read it, so its numbering pass is skipped."""
+    """The star as reports see it, built in memory from ``src``: the same rows as a first load,
+    but dimensions are keyed by their natural ids and the fact carries no ``sales_key``. Reports
+    show attributes and measures, never keys, so no numbering pass runs."""
     dims = {
         "dim_date": load_dim_date(src),
-        "dim_customer": load_dim_customer(src, load_ts),
-        "dim_product": load_dim_product(src, load_ts),
-        "dim_branch": load_dim_branch(src, load_ts),
-        "dim_employee": load_dim_employee(src, load_ts),
+        "dim_customer": load_dim_customer(src, load_ts, number_keys=False),
+        "dim_product": load_dim_product(src, load_ts, number_keys=False),
+        "dim_branch": load_dim_branch(src, load_ts, number_keys=False),
+        "dim_employee": load_dim_employee(src, load_ts, number_keys=False),
     }
     partial = Warehouse(**dims, fact_sales=None)
     return Warehouse(**dims, fact_sales=fact_rows(src, partial, load_ts))
