@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar, money
 from tallyhouse.operators.analyses import completed_order_values
-from tallyhouse.operators.lines import completed_lines
+from tallyhouse.operators.lines import COMPLETED, lines_by_order, unique_orders
 from tallyhouse.sources.tables import Source
 
 
 def approx_monthly_buyers(src: Source, relative_sd: float = 0.01) -> DataFrame:
     """Per month with completed orders that have lines: approximate distinct buyers and orders
-    (HyperLogLog++, about 1% standard error by default)."""
-    orders = completed_lines(src).select("order_id", "customer_id", calendar.year_month(F.col("order_date")).alias("year_month"))
+    (HyperLogLog++, about 1% standard error by default). Orders are reduced to one row each by a
+    semi-join with the line ids, so no line is de-duplicated or carried past the join."""
+    with_lines = lines_by_order(src).select("order_id")
+    orders = (
+        unique_orders(src, [COMPLETED])
+        .join(with_lines, "order_id", "left_semi")
+        .select("order_id", "customer_id", calendar.year_month(F.col("order_date")).alias("year_month"))
+    )
     return (
         orders.groupBy("year_month")
         .agg(
