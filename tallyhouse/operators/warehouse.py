@@ -231,8 +231,13 @@ def fact_rows(src: Source, dims: Warehouse, load_ts: dt.datetime | None = None)
 
 
 def load_fact_sales(src: Source, dims: Warehouse, load_ts: dt.datetime) -> DataFrame:
-    """Rebuild the fact; ``sales_key`` restarts at 1 and depends only on ``order_detail_id``."""
-    rows = fact_rows(src, dims, load_ts)
+    """Rebuild the fact; ``sales_key`` restarts at 1 and depends only on ``order_detail_id``.
+
+    Numbering reads its input twice (counts per slice, then numbers within slices). The fact rows
+    are therefore written once to the session's checkpoint folder first, so the line shuffle and
+    the dimension joins run once and both passes read the written rows.
+    """
+    rows = fact_rows(src, dims, load_ts).checkpoint(eager=True)
     return conform(assign_hashed_keys(rows, ["order_detail_id"], "sales_key"), WAREHOUSE_SCHEMAS["fact_sales"])
 
 
