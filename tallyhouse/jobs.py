@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ntz_literal
@@ -21,7 +22,7 @@ from tallyhouse.plans import layouts
 from tallyhouse.plans import load as load_plan
 from tallyhouse.sources import store
 from tallyhouse.streaming import orders as order_stream
-from tallyhouse.sources.tables import WAREHOUSE_ORDER, read_source
+from tallyhouse.sources.tables import OPERATIONAL_SCHEMAS, WAREHOUSE_ORDER, read_source
 
 
 def overall_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -157,8 +158,15 @@ def run_quality_checks(spark: SparkSession, root: str, out: str | None = None) -
     ``<out>/quality_checks`` for later comparison; returns this run's counts."""
     target = f"{store.output_dir(spark, out, 'quality')}/quality_checks"
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    results = quality.run_quality_checks(read_source(spark, root)).withColumn("checked_at", ntz_literal(run_at))
-    results.coalesce(1).write.mode("append").parquet(target)
+    src = read_source(spark, root)
+    # Every check shares the raw tables: keep them for the one job so each is read from storage once.
+    shared = src.replace(**{t: src.table(t).persist(StorageLevel.MEMORY_AND_DISK) for t in OPERATIONAL_SCHEMAS})
+    try:
+        results = quality.run_quality_checks(shared).withColumn("checked_at", ntz_literal(run_at))
+        results.coalesce(1).write.mode("append").parquet(target)
+    finally:
+        for t in OPERATIONAL_SCHEMAS:
+            shared.table(t).unpersist()
     written = spark.read.parquet(target).where(F.col("checked_at") == ntz_literal(run_at))
     return written.select("check_name", "violations")
 

@@ -168,9 +168,16 @@ def top_products(src: Source, n: int = 10) -> DataFrame:
 
 
 def product_rank_by_units(src: Source) -> DataFrame:
-    """Dense rank of every sold product by completed units."""
-    per_product = _per_product(src).select(
-        "product_id", "product_name", F.col("units").cast("bigint").alias("units_sold")
+    """Dense rank of every sold product by completed units.
+
+    Ranking reads the per-product totals several times (slice boundaries, slice counts,
+    numbering, the join back), so the totals, one row per product, are written once to the
+    checkpoint folder and the completed lines are aggregated only once.
+    """
+    per_product = (
+        _per_product(src)
+        .select("product_id", "product_name", F.col("units").cast("bigint").alias("units_sold"))
+        .checkpoint(eager=True)
     )
     return dense_rank_desc(per_product, "units_sold", "sales_rank").select(
         "product_id", "product_name", "units_sold", "sales_rank"
