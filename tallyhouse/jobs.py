@@ -145,6 +145,10 @@ def dq_invalid_product_values(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_invalid_product_values(read_source(spark, root))
 
 
+def dq_status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dq_status_distribution(read_source(spark, root))
+
+
 def dq_products_per_order(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_products_per_order(read_source(spark, root))
 
