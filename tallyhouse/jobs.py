@@ -455,6 +455,13 @@ def stream_order_line_ingest(spark: SparkSession, root: str, out: str | None = N
 
 
 def stream_daily_completed_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Daily completed orders, units, net sales and profit over the streamed line table."""
-    sink = _ingest_stream(spark, root, store.output_dir(spark, out, "stream"))
-    return order_stream.daily_completed_sales(spark.read.parquet(sink), read_source(spark, root).products)
+    """Stream headers and lines into the running per-day tally of completed sales; returns the
+    tally once every available file has been consumed. Re-running with the same ``out`` resumes
+    from its checkpoint."""
+    base = store.output_dir(spark, out, "daily")
+    headers = order_stream.read_stream(spark, root, "order_headers", "order_headers*.parquet")
+    details = order_stream.read_stream(spark, root, "order_details", "order_details*.parquet")
+    products = read_source(spark, root).products
+    parts = f"{base}/parts"
+    order_stream.start_daily_tally(headers, details, products, parts, f"{base}/_checkpoint").awaitTermination()
+    return order_stream.daily_tally(order_stream.read_parts(spark, parts))
\ No newline at end of file

@@ -7,6 +7,9 @@ appended to a Parquet table. The checkpoint folder records progress and join sta
 query restarts from it without losing or repeating rows, and the file sink commits each
 micro-batch exactly once.
 
+The daily tally runs on the same joined stream: each micro-batch is reduced to partial sums per
+(order day, order) and written under its batch id, and the tally adds the partials up.
+
 Neither feed has an event-time bound on lateness, so no watermark is declared and the
 de-duplication and join state grow with the number of distinct orders and lines. On a cluster,
 run it with the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so that
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import money
@@ -63,14 +67,57 @@ def start_line_ingest(headers: DataFrame, details: DataFrame, sink: str, checkpo
     return writer.outputMode("append").start(sink)
 
 
-def daily_completed_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order day: distinct completed orders, units, exact net and profit rounded once.
-
-    ``lines`` holds each distinct line with its order once (the ingest sink); products must exist.
-    """
+def completed_parts(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Completed lines of existing products summed per (order day, order): units, exact net and
+    profit. Partial sums of the same (day, order) from different micro-batches add up."""
     completed = lines.where(F.col("order_status") == "Completed").join(products.select("product_id", "unit_cost"), "product_id")
-    per_order = completed.groupBy(F.to_date("order_date").alias("sales_date"), "order_id").agg(
-        F.sum("quantity").alias("units"), F.sum(money.net()).alias("net"), F.sum(money.profit()).alias("profit")
+    return completed.groupBy(F.to_date("order_date").alias("sales_date"), "order_id").agg(
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(money.net()).alias("net"),
+        F.sum(money.profit()).alias("profit"),
+    )
+
+
+def start_daily_tally(
+    headers: DataFrame, details: DataFrame, products: DataFrame, parts: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the running tally: every micro-batch of newly joined lines is reduced to per-(day,
+    order) partial sums and written under ``parts/batch_id=<n>``. A retried micro-batch
+    overwrites its own folder, so a restart never counts a line twice."""
+
+    def write_parts(batch: DataFrame, batch_id: int) -> None:
+        completed_parts(batch, products).write.mode("overwrite").parquet(f"{parts}/batch_id={batch_id}")
+
+    writer = joined_lines(headers, details).writeStream.foreachBatch(write_parts).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.outputMode("append").start()
+
+
+PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("sales_date", T.DateType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("units", T.LongType()),
+        T.StructField("net", T.DecimalType(38, 6)),
+        T.StructField("profit", T.DecimalType(38, 6)),
+    ]
+)
+
+
+def read_parts(spark: SparkSession, parts: str) -> DataFrame:
+    """The tally's partial sums; empty before the first micro-batch has written any."""
+    try:
+        return spark.read.schema(PARTS_SCHEMA).parquet(parts)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], PARTS_SCHEMA)
+        raise
+
+
+def daily_tally(parts: DataFrame) -> DataFrame:
+    """Per order day: distinct completed orders, units, net sales and profit, rounded once."""
+    per_order = parts.groupBy("sales_date", "order_id").agg(
+        F.sum("units").alias("units"), F.sum("net").alias("net"), F.sum("profit").alias("profit")
     )
     return (
         per_order.groupBy("sales_date")

@@ -51,3 +51,10 @@ def test_daily_tally_matches_batch(spark, sf001):
     totals = daily.agg(F.sum("completed_orders"), F.sum("units_sold")).first()
     kpis = jobs.overall_kpis(spark, sf001).first()
     assert totals[0] == kpis["total_completed_orders"] and totals[1] == kpis["total_units_sold"]
+
+
+def test_daily_tally_resumes_without_double_counting(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-")
+    first = spark_rows(jobs.stream_daily_completed_sales(spark, sf001, out=out))
+    again = spark_rows(jobs.stream_daily_completed_sales(spark, sf001, out=out))
+    assert_same_rows(first, again)
