@@ -2,8 +2,9 @@
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here rows are split into
 slices, each slice is counted, the running offsets of the slices (one small row per slice, so a
-bounded broadcast) are added to a row number computed inside each slice. The slice count is fixed
-by the caller, never by the data's partitioning, so the same input always gets the same numbers.
+bounded broadcast) are added to a row number computed inside each slice. The slice count follows
+the row count (about ``ROWS_PER_SLICE`` rows per slice, a power of two), never the data's
+partitioning, so the same input always gets the same numbers and no slice outgrows one task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLICES = 1024
+ROWS_PER_SLICE = 2_000_000
+
+
+def slices_for(rows: int, rows_per_slice: int = ROWS_PER_SLICE) -> int:
+    """Smallest power of two of slices keeping each at or below ``rows_per_slice`` rows."""
+    needed = max(1, -(-rows // rows_per_slice))
+    return 1 << (needed - 1).bit_length()
 
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -41,14 +48,15 @@ def assign_hashed_keys(
     natural_key: Sequence[str],
     name: str,
     start_after: int | Column = 0,
-    slices: int = DEFAULT_SLICES,
+    slices: int | None = None,
 ) -> DataFrame:
     """Number rows ``start_after + 1 .. start_after + n``, one number per row.
 
     Rows must be unique in ``natural_key``. Which row gets which number depends only on the key
-    values: rows go to ``slices`` hash slices of the key and are numbered by key inside a slice.
-    Hash slices stay balanced even when the key space is dense or clustered.
+    values (and the row count): rows go to hash slices of the key and are numbered by key inside a
+    slice. Hash slices stay balanced even when the key space is dense or clustered.
     """
+    slices = slices or slices_for(df.count())
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*natural_key), F.lit(slices)).cast("int"))
     return _number_within_slices(sliced, list(natural_key), name, start_after)
 
@@ -67,7 +75,7 @@ def number_in_order(
     numbers reach the driver); a row's slice is the number of boundaries below its value, so slice
     ``i`` holds smaller values than slice ``i + 1`` however often the input is re-evaluated.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), slices_for(df.count()))
     probabilities = [i / n for i in range(1, n)]
     bounds = sorted(set(df.approxQuantile(column, probabilities, 0.001))) if probabilities else []
     if bounds:
