@@ -54,11 +54,24 @@ def odd() -> str:
     return data_root("odd")
 
 
-def duck_rows(root: str, sql: str) -> list[tuple]:
+def _duck(root: str, sql: str):
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    return con.execute(sql).fetchall()
+    return con.execute(sql)
+
+
+def duck_rows(root: str, sql: str) -> list[tuple]:
+    return _duck(root, sql).fetchall()
+
+
+def assert_matches_sql(df, root: str, sql: str, ordered: bool = False) -> None:
+    """The job's column names and rows equal the reference statement's."""
+    cursor = _duck(root, sql)
+    expected_columns = [d[0] for d in cursor.description]
+    expected = cursor.fetchall()
+    assert df.columns == expected_columns, f"{df.columns} != {expected_columns}"
+    assert_same_rows(spark_rows(df), expected, ordered=ordered)
 
 
 def _norm(v):

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.operators import analyses_sql
-from tests.conftest import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import assert_matches_sql
 
 CASES = [
     ("overall_kpis", analyses_sql.OVERALL_KPIS_SQL, False),
@@ -34,5 +34,4 @@ def test_matches_reference_sql(spark, scale, name, sql, ordered):
     from tests.conftest import data_root
 
     root = data_root(scale)
-    actual = spark_rows(getattr(jobs, name)(spark, root))
-    assert_same_rows(actual, duck_rows(root, sql), ordered=ordered)
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, sql, ordered=ordered)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import jobs
 from tallyhouse.operators import contracts, contracts_sql
 from tallyhouse.sources.tables import read_source
-from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
+from tests.conftest import assert_matches_sql, data_root, spark_rows
 
 NAMES = [
     "check_required_and_length",
@@ -28,7 +28,7 @@ NAMES = [
 def test_matches_reference_sql(spark, scale, name):
     root = data_root(scale)
     sql = getattr(contracts_sql, name.upper() + "_SQL")
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, sql))
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, sql)
 
 
 def test_range_rules_list_every_broken_rule_in_order(spark):

@@ -8,7 +8,7 @@ from tallyhouse import jobs
 from tallyhouse.operators import generate_sql, views_sql, warehouse_sql
 from tallyhouse.plans import ingest_sql, layouts_sql
 from tallyhouse.streaming import orders_sql
-from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
+from tests.conftest import assert_matches_sql, data_root
 
 CASES = [
     ("generate_customers", generate_sql.GENERATE_CUSTOMERS_SQL),
@@ -29,4 +29,4 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, scale, name, sql):
     root = data_root(scale)
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, sql))
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, sql)

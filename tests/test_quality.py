@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.operators import quality_sql
-from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
+from tests.conftest import assert_matches_sql, data_root, spark_rows
 
 NAMES = [
     "dq_row_counts",
@@ -33,7 +33,7 @@ NAMES = [
 def test_matches_reference_sql(spark, scale, name):
     root = data_root(scale)
     sql = getattr(quality_sql, name.upper() + "_SQL")
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, sql))
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, sql)
 
 
 def test_run_matches_single_checks(spark, sf001):

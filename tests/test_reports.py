@@ -9,7 +9,7 @@ from tallyhouse import jobs
 from tallyhouse.operators import measures, measures_sql, reports
 from tallyhouse.operators.warehouse import build_warehouse
 from tallyhouse.sources.tables import read_source
-from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
+from tests.conftest import assert_matches_sql, data_root
 
 NAMES = ["sales_measures", *reports.REPORTS]
 ORDERED = {"report_monthly_net_sales", "report_top_products", "report_top_customers", "report_top_employees"}
@@ -20,7 +20,7 @@ ORDERED = {"report_monthly_net_sales", "report_top_products", "report_top_custom
 def test_matches_reference_sql(spark, scale, name):
     root = data_root(scale)
     sql = getattr(measures_sql, name.upper() + "_SQL")
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, sql), ordered=name in ORDERED)
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, sql, ordered=name in ORDERED)
 
 
 def test_slicers_filter_before_ranking(spark, sf001):

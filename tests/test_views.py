@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.operators import views_sql
-from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
+from tests.conftest import assert_matches_sql, data_root
 
 NAMES = ["vw_sales_details", "vw_order_summary", "vw_product_performance", "vw_inventory_status", "view_row_counts"]
 
@@ -17,7 +17,7 @@ NAMES = ["vw_sales_details", "vw_order_summary", "vw_product_performance", "vw_i
 def test_matches_reference_sql(spark, scale, name):
     root = data_root(scale)
     sql = getattr(views_sql, name.upper() + "_SQL")
-    assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(root, sql))
+    assert_matches_sql(getattr(jobs, name)(spark, root), root, sql)
 
 
 def test_order_summary_totals_equal_details(spark, sf001):
