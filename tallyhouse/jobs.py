@@ -440,6 +440,7 @@ def write_clustered_copies(spark: SparkSession, root: str, out: str | None = Non
 def _ingest_stream(spark: SparkSession, root: str, base: str) -> str:
     """Run the order-line stream over the folder's header and line files until it has consumed
     every available file; re-running with the same ``base`` resumes from its checkpoint."""
+    order_stream.use_disk_state(spark)
     headers = order_stream.read_stream(spark, root, "order_headers", "order_headers*.parquet")
     details = order_stream.read_stream(spark, root, "order_details", "order_details*.parquet")
     sink = f"{base}/order_lines"
@@ -459,6 +460,7 @@ def stream_daily_completed_sales(spark: SparkSession, root: str, out: str | None
     tally once every available file has been consumed. Re-running with the same ``out`` resumes
     from its checkpoint."""
     base = store.output_dir(spark, out, "daily")
+    order_stream.use_disk_state(spark)
     headers = order_stream.read_stream(spark, root, "order_headers", "order_headers*.parquet")
     details = order_stream.read_stream(spark, root, "order_details", "order_details*.parquet")
     products = read_source(spark, root).products

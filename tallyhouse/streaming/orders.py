@@ -41,6 +41,21 @@ LINE_COLUMNS = (
 )
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk unless the session chose a store itself.
+
+    The order streams keep state for every order and line, so the default in-memory store would
+    grow with the data until the executors run out of heap. Only Spark's default in-memory
+    provider is replaced; any other configured provider is left alone.
+    """
+    if spark.conf.get(STATE_STORE_KEY).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+
+
 def read_stream(
     spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
