@@ -426,10 +426,12 @@ def write_orders_partitioned(spark: SparkSession, root: str, out: str | None = N
 
 
 def write_lines_bucketed_by_order(
-    spark: SparkSession, root: str, database: str = "tallyhouse_layouts", buckets: int = 16
+    spark: SparkSession, root: str, database: str = "tallyhouse_layouts", buckets: int = 16, out: str | None = None
 ) -> DataFrame:
-    """Store orders and lines bucketed by order id as catalog tables; returns their join."""
-    return layouts.write_lines_bucketed_by_order(spark, read_source(spark, root), database, buckets)
+    """Store orders and lines bucketed by order id as catalog tables; returns their join. A new
+    database is placed under ``out`` (by default a run folder under the checkpoint folder)."""
+    location = f"{store.output_dir(spark, out, 'bucketed')}/{database}.db"
+    return layouts.write_lines_bucketed_by_order(spark, read_source(spark, root), database, buckets, location)
 
 
 def write_clustered_copies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

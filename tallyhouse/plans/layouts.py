@@ -39,10 +39,14 @@ def write_orders_partitioned(spark: SparkSession, src: Source, path: str) -> Dat
     return spark.read.parquet(path).select(*OPERATIONAL_SCHEMAS["order_headers"].fieldNames(), "order_year")
 
 
-def write_lines_bucketed_by_order(spark: SparkSession, src: Source, database: str, buckets: int) -> DataFrame:
-    """Distinct headers and lines as tables bucketed and sorted by ``order_id`` in ``database``;
-    returns their join read back, which plans without an exchange."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+def write_lines_bucketed_by_order(
+    spark: SparkSession, src: Source, database: str, buckets: int, location: str | None = None
+) -> DataFrame:
+    """Distinct headers and lines as tables bucketed and sorted by ``order_id`` in ``database``
+    (created at ``location`` when it does not exist yet); returns their join read back, which
+    plans without an exchange."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for name, df in (("order_headers", unique_orders(src)), ("order_details", unique_lines(src))):
         (
             df.write.mode("overwrite")
