@@ -72,7 +72,7 @@ def number_in_order(
     """Number rows consecutively by the numeric ``column`` (values must be unique and non-null).
 
     Slice boundaries are approximate quantiles of the column, computed once (at most ``slices``
-    numbers reach the driver); a row's slice is the number of boundaries below its value, so slice
+    numbers reach Spark's driver); a row's slice is the number of boundaries below its value, so slice
     ``i`` holds smaller values than slice ``i + 1`` however often the input is re-evaluated.
     """
     n = slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), slices_for(df.count()))
