@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,9 +81,20 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def write_version(tables: Mapping[str, DataFrame], root: str, version_id: str) -> None:
-    """Write every table of a version; nothing is visible to readers yet."""
-    for name, df in tables.items():
+    """Write every table of a version; nothing is visible to readers yet.
+
+    The tables are independent, so their write jobs are submitted side by side and share the
+    cluster; the first failure is raised once all have finished.
+    """
+    items = list(tables.items())
+    if len(items) == 1:
+        name, df = items[0]
         write_table(df, version_path(root, version_id, name))
+        return
+    with ThreadPoolExecutor(max_workers=min(len(items), 8)) as pool:
+        futures = [pool.submit(write_table, df, version_path(root, version_id, name)) for name, df in items]
+    for future in futures:
+        future.result()
 
 
 def commit_version(spark: SparkSession, root: str, version_id: str, names: Iterable[str]) -> None:
