@@ -21,6 +21,7 @@ from tallyhouse.functions import calendar, money
 from tallyhouse.functions.keys import dense_rank_desc
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.lines import COMPLETED, completed_lines, unique_orders, with_amounts, with_product_cost
+from tallyhouse.sources import store
 from tallyhouse.sources.tables import Source
 
 PCT = T.DecimalType(5, 2)
@@ -171,13 +172,11 @@ def product_rank_by_units(src: Source) -> DataFrame:
     """Dense rank of every sold product by completed units.
 
     Ranking reads the per-product totals several times (slice boundaries, slice counts,
-    numbering, the join back), so the totals, one row per product, are written once to the
-    checkpoint folder and the completed lines are aggregated only once.
+    numbering, the join back), so the totals, one row per product, are materialized once and the
+    completed lines are aggregated only once.
     """
-    per_product = (
-        _per_product(src)
-        .select("product_id", "product_name", F.col("units").cast("bigint").alias("units_sold"))
-        .checkpoint(eager=True)
+    per_product = store.materialize(
+        _per_product(src).select("product_id", "product_name", F.col("units").cast("bigint").alias("units_sold"))
     )
     return dense_rank_desc(per_product, "units_sold", "sales_rank").select(
         "product_id", "product_name", "units_sold", "sales_rank"

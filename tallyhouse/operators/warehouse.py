@@ -23,6 +23,7 @@ from tallyhouse.functions.calendar import ntz_literal
 from tallyhouse.functions.keys import assign_hashed_keys
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.lines import unique_lines, unique_orders
+from tallyhouse.sources import store
 from tallyhouse.sources.tables import WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS, Source, Warehouse, conform
 
 
@@ -234,10 +235,10 @@ def load_fact_sales(src: Source, dims: Warehouse, load_ts: dt.datetime) -> DataF
     """Rebuild the fact; ``sales_key`` restarts at 1 and depends only on ``order_detail_id``.
 
     Numbering reads its input twice (counts per slice, then numbers within slices). The fact rows
-    are therefore written once to the session's checkpoint folder first, so the line shuffle and
-    the dimension joins run once and both passes read the written rows.
+    are therefore materialized once first (see :func:`tallyhouse.sources.store.materialize`), so
+    the line shuffle and the dimension joins run once and both passes read the same rows.
     """
-    rows = fact_rows(src, dims, load_ts).checkpoint(eager=True)
+    rows = store.materialize(fact_rows(src, dims, load_ts))
     return conform(assign_hashed_keys(rows, ["order_detail_id"], "sales_key"), WAREHOUSE_SCHEMAS["fact_sales"])
 
 
