@@ -30,8 +30,13 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster-shared folder named by ``spark.checkpoint.dir``; without one, the session's
+    table warehouse folder (``spark.sql.warehouse.dir``), where Spark writes managed tables."""
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share, or pass out=")
     return configured.rstrip("/")
