@@ -12,6 +12,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -20,10 +21,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.words import mix
+
 #: The split pattern of the vocabulary: contractions, words, numbers, symbols, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TEXTS_AT_ONCE = 512
+_TEXTS_AT_ONCE = 1024
 _MOST_PIECES = 500_000
 _ROWS_AT_ONCE = 400_000
 
@@ -50,8 +53,8 @@ SELECT piece, token FROM step WHERE done ORDER BY piece, pos
 """
 
 _DECODE = """
-SELECT text, string_agg(characters, '' ORDER BY pos) AS decoded
-FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
+SELECT run, string_agg(characters, '' ORDER BY pos) AS decoded
+FROM ids JOIN vocabulary USING (token) GROUP BY run ORDER BY run
 """
 
 
@@ -79,6 +82,8 @@ class BytePairs:
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self._database.register("given", table)
             self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        self._opens_word = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
+        self._opens_word[[r for t, r in self.ranks.items() if t.startswith(b" ")]] = True
         self._bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         self._chunks: dict[str, int] = {}
         self._forget()
@@ -94,31 +99,30 @@ class BytePairs:
         if len(self._chunks) > _MOST_PIECES:
             self._forget()
         chunks = [_chunks(text) for text in texts]
-        new = sorted(set().union(*chunks).difference(self._chunks))
+        new = list(set(chain.from_iterable(chunks)).difference(self._chunks))
         if new:
             self._learn(new)
         counts = np.array([len(c) for c in chunks], dtype=np.int64)
-        find = self._chunks.__getitem__
-        at = np.fromiter((i for c in chunks for i in map(find, c)), dtype=np.int64, count=int(counts.sum()))
+        at = np.fromiter(map(self._chunks.__getitem__, chain.from_iterable(chunks)), dtype=np.int64, count=int(counts.sum()))
         return _copy_runs(self._ids, self._start, at, counts)
 
     def _learn(self, chunks: list[str]) -> None:
-        pieces = [[p.encode() for p in self._split(chunk)] for chunk in chunks]
-        distinct = sorted(set().union(*pieces))
-        number = {p: i for i, p in enumerate(distinct)}
-        ids, start = self.encode_pieces(distinct)
+        pieces = list(map(self._split, chunks))
+        distinct = list(set(chain.from_iterable(pieces)))
+        number = dict(zip(distinct, range(len(distinct))))
+        ids, start = self.encode_pieces(list(map(str.encode, distinct)))
         counts = np.array([len(p) for p in pieces], dtype=np.int64)
-        at = np.fromiter((number[p] for own in pieces for p in own), dtype=np.int64, count=int(counts.sum()))
+        at = np.fromiter(map(number.__getitem__, chain.from_iterable(pieces)), dtype=np.int64, count=int(counts.sum()))
         found, lengths = _copy_runs(ids, start, at, counts)
         known = len(self._chunks)
-        self._chunks.update((c, known + i) for i, c in enumerate(chunks))
+        self._chunks.update(zip(chunks, range(known, known + len(chunks))))
         self._start = np.concatenate([self._start, self._start[-1] + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, found])
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in a row, and where each piece starts (with the end as last entry).
         A piece that is itself a token needs no merging."""
-        lengths = np.array([1 if p in self.ranks else 0 for p in pieces], dtype=np.int64)
+        lengths = np.fromiter(map(self.ranks.__contains__, pieces), dtype=np.int64, count=len(pieces))
         single = np.array([self.ranks[p] for p, n in zip(pieces, lengths) if n], dtype=np.uint32)
         open_ = np.flatnonzero(lengths == 0)
         sizes = np.array([len(pieces[i]) for i in open_], dtype=np.int64)
@@ -144,14 +148,31 @@ class BytePairs:
         return ids, start
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
-        """Bytes of each text, given the ids of all texts in a row and the number of each."""
-        text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        self._database.register("ids", pa.table({"text": text, "pos": np.arange(len(ids)), "token": ids.astype(np.int32)}))
-        found = self._database.sql(_DECODE).to_arrow_table()
-        out = [b""] * len(counts)
-        for i, decoded in zip(found.column("text").to_pylist(), found.column("decoded").to_pylist()):
-            out[i] = decoded.encode("latin-1")
-        return out
+        """Bytes of each text, given the ids of all texts in a row and the number of each. Runs of
+        ids between spaces are decoded once each, however often they occur."""
+        if not len(ids):
+            return [b""] * len(counts)
+        ends = np.cumsum(counts)
+        opens = self._opens_word[ids]
+        opens[0] = True
+        opens[ends[:-1][ends[:-1] < len(ids)]] = True
+        first = np.flatnonzero(opens)
+        lengths = np.diff(np.append(first, len(ids)))
+        place = np.arange(len(ids)) - np.repeat(first, lengths)
+        keys = np.add.reduceat(mix((ids.astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64)), first)
+        _, example, run = np.unique(keys, return_index=True, return_inverse=True)
+
+        bounds = np.concatenate([[0], np.cumsum(lengths[example])])
+        at = np.repeat(first[example] - bounds[:-1], lengths[example]) + np.arange(bounds[-1])
+        number = np.repeat(np.arange(len(example), dtype=np.int32), lengths[example])
+        self._database.register("ids", pa.table({"run": number, "pos": place[at], "token": ids[at].astype(np.int32)}))
+        found = [x.encode("latin-1") for x in self._database.sql(_DECODE).to_arrow_table().column("decoded").to_pylist()]
+
+        start = np.concatenate([[0], np.cumsum(list(map(len, found)))])
+        runs = np.diff(np.searchsorted(first, np.concatenate([[0], ends])))
+        data, sizes = _copy_runs(np.frombuffer(b"".join(found), dtype=np.uint8), start, run, runs)
+        whole, stops = data.tobytes(), np.cumsum(sizes).tolist()
+        return [whole[a:b] for a, b in zip([0, *stops], stops)]
 
 
 def _copy_runs(ids: np.ndarray, start: np.ndarray, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ its ids, which is several times faster than encoding every text.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -46,12 +47,11 @@ class WordTokenizer:
         if len(self._piece) > _MOST_PIECES:
             self._forget()
         pieces = [_STOP.sub(rb" \1", text.lower()).split() for text in texts]
-        new = set().union(*pieces).difference(self._piece)
+        new = set(chain.from_iterable(pieces)).difference(self._piece)
         if new:
             self._learn(new)
-        find = self._piece.__getitem__
         counts = [len(p) for p in pieces]
-        at = np.fromiter((i for p in pieces for i in map(find, p)), dtype=np.int64, count=sum(counts))
+        at = np.fromiter(map(self._piece.__getitem__, chain.from_iterable(pieces)), dtype=np.int64, count=sum(counts))
         lengths = self._length[at]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
