@@ -21,14 +21,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.words import mix
-
 #: The split pattern of the vocabulary: contractions, words, numbers, symbols, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TEXTS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 512
 _MOST_PIECES = 500_000
-_ROWS_AT_ONCE = 400_000
+_ROWS_AT_ONCE = 250_000
 
 # ``pos`` is a byte offset, so a token's neighbour stands ``skip`` (its length) further on. ``best``
 # packs rank, position and length of the pair to contract: the token at the position becomes the
@@ -53,8 +51,8 @@ SELECT piece, token FROM step WHERE done ORDER BY piece, pos
 """
 
 _DECODE = """
-SELECT run, string_agg(characters, '' ORDER BY pos) AS decoded
-FROM ids JOIN vocabulary USING (token) GROUP BY run ORDER BY run
+SELECT text, string_agg(characters, '' ORDER BY pos) AS decoded
+FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
 """
 
 
@@ -82,15 +80,17 @@ class BytePairs:
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self._database.register("given", table)
             self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        self._opens_word = np.zeros(max(self.ranks.values()) + 1, dtype=bool)
-        self._opens_word[[r for t, r in self.ranks.items() if t.startswith(b" ")]] = True
         self._bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         self._chunks: dict[str, int] = {}
+        self._pieces: dict[str, int] = {}
         self._forget()
 
     def _forget(self) -> None:
-        """Start the cache of encoded chunks anew; it must not grow with the task."""
+        """Start the caches of encoded chunks and pieces anew; they must not grow with the task."""
         self._chunks.clear()
+        self._pieces.clear()
+        self._piece_start = np.zeros(1, dtype=np.int64)
+        self._piece_ids = np.zeros(0, dtype=np.uint32)
         self._start = np.zeros(1, dtype=np.int64)
         self._ids = np.zeros(0, dtype=np.uint32)
 
@@ -108,12 +108,14 @@ class BytePairs:
 
     def _learn(self, chunks: list[str]) -> None:
         pieces = list(map(self._split, chunks))
-        distinct = list(set(chain.from_iterable(pieces)))
-        number = dict(zip(distinct, range(len(distinct))))
-        ids, start = self.encode_pieces(list(map(str.encode, distinct)))
+        new = list(set(chain.from_iterable(pieces)).difference(self._pieces))
+        self._pieces.update(zip(new, range(len(self._pieces), len(self._pieces) + len(new))))
+        ids, start = self.encode_pieces(list(map(str.encode, new)))
+        self._piece_start = np.concatenate([self._piece_start, self._piece_start[-1] + start[1:]])
+        self._piece_ids = np.concatenate([self._piece_ids, ids])
         counts = np.array([len(p) for p in pieces], dtype=np.int64)
-        at = np.fromiter(map(number.__getitem__, chain.from_iterable(pieces)), dtype=np.int64, count=int(counts.sum()))
-        found, lengths = _copy_runs(ids, start, at, counts)
+        at = np.fromiter(map(self._pieces.__getitem__, chain.from_iterable(pieces)), dtype=np.int64, count=int(counts.sum()))
+        found, lengths = _copy_runs(self._piece_ids, self._piece_start, at, counts)
         known = len(self._chunks)
         self._chunks.update(zip(chunks, range(known, known + len(chunks))))
         self._start = np.concatenate([self._start, self._start[-1] + np.cumsum(lengths)])
@@ -148,31 +150,14 @@ class BytePairs:
         return ids, start
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
-        """Bytes of each text, given the ids of all texts in a row and the number of each. Runs of
-        ids between spaces are decoded once each, however often they occur."""
-        if not len(ids):
-            return [b""] * len(counts)
-        ends = np.cumsum(counts)
-        opens = self._opens_word[ids]
-        opens[0] = True
-        opens[ends[:-1][ends[:-1] < len(ids)]] = True
-        first = np.flatnonzero(opens)
-        lengths = np.diff(np.append(first, len(ids)))
-        place = np.arange(len(ids)) - np.repeat(first, lengths)
-        keys = np.add.reduceat(mix((ids.astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64)), first)
-        _, example, run = np.unique(keys, return_index=True, return_inverse=True)
-
-        bounds = np.concatenate([[0], np.cumsum(lengths[example])])
-        at = np.repeat(first[example] - bounds[:-1], lengths[example]) + np.arange(bounds[-1])
-        number = np.repeat(np.arange(len(example), dtype=np.int32), lengths[example])
-        self._database.register("ids", pa.table({"run": number, "pos": place[at], "token": ids[at].astype(np.int32)}))
-        found = [x.encode("latin-1") for x in self._database.sql(_DECODE).to_arrow_table().column("decoded").to_pylist()]
-
-        start = np.concatenate([[0], np.cumsum(list(map(len, found)))])
-        runs = np.diff(np.searchsorted(first, np.concatenate([[0], ends])))
-        data, sizes = _copy_runs(np.frombuffer(b"".join(found), dtype=np.uint8), start, run, runs)
-        whole, stops = data.tobytes(), np.cumsum(sizes).tolist()
-        return [whole[a:b] for a, b in zip([0, *stops], stops)]
+        """Bytes of each text, given the ids of all texts in a row and the number of each."""
+        text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        self._database.register("ids", pa.table({"text": text, "pos": np.arange(len(ids)), "token": ids.astype(np.int32)}))
+        found = self._database.sql(_DECODE).to_arrow_table()
+        out = [b""] * len(counts)
+        for i, decoded in zip(found.column("text").to_pylist(), found.column("decoded").to_pylist()):
+            out[i] = decoded.encode("latin-1")
+        return out
 
 
 def _copy_runs(ids: np.ndarray, start: np.ndarray, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
