@@ -3,8 +3,8 @@
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here rows are split into
 slices, each slice is counted, the running offsets of the slices (one small row per slice, so a
 bounded broadcast) are added to a row number computed inside each slice. The slice count follows
-the row count (about ``ROWS_PER_SLICE`` rows per slice, a power of two), never the data's
-partitioning, so the same input always gets the same numbers and no slice outgrows one task.
+the row count (at most about ``ROWS_PER_SLICE`` rows per slice, a power of two, ``LEAST_SLICES`` for
+small tables), so no slice outgrows one task.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import store
+
 ROWS_PER_SLICE = 2_000_000
+LEAST_SLICES = 8
 
 
 def slices_for(rows: int, rows_per_slice: int = ROWS_PER_SLICE) -> int:
-    """Smallest power of two of slices keeping each at or below ``rows_per_slice`` rows."""
-    needed = max(1, -(-rows // rows_per_slice))
+    """Smallest power of two of slices, from ``LEAST_SLICES`` on, that keeps each at or below
+    ``rows_per_slice`` rows."""
+    needed = max(LEAST_SLICES, -(-rows // rows_per_slice))
     return 1 << (needed - 1).bit_length()
 
 
@@ -71,20 +75,14 @@ def number_in_order(
 ) -> DataFrame:
     """Number rows consecutively by the numeric ``column`` (values must be unique and non-null).
 
-    Slice boundaries are approximate quantiles of the column, computed once (at most ``slices``
-    numbers reach Spark's driver); a row's slice is the number of boundaries below its value, so slice
-    ``i`` holds smaller values than slice ``i + 1`` however often the input is re-evaluated.
+    The rows are partitioned by ranges of the column and written once with the number of their
+    range, so a row's slice is fixed before slices are counted. Slice ``i`` holds smaller values
+    than slice ``i + 1``.
     """
-    n = slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), slices_for(df.count()))
-    probabilities = [i / n for i in range(1, n)]
-    bounds = sorted(set(df.approxQuantile(column, probabilities, 0.001))) if probabilities else []
-    if bounds:
-        below = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col(column)))
-        slice_of = (F.lit(len(bounds)) - below) if descending else below
-    else:
-        slice_of = F.lit(0)
     order = [F.col(column).desc() if descending else F.col(column).asc()]
-    return _number_within_slices(df.withColumn("_slice", slice_of.cast("int")), order, name, start_after)
+    ranged = df.repartitionByRange(slices or slices_for(df.count()), *order)
+    sliced = store.materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return _number_within_slices(sliced, order, name, start_after)
 
 
 def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:

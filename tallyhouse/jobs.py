@@ -443,8 +443,8 @@ def _ingest_stream(spark: SparkSession, root: str, base: str) -> str:
     """Run the order-line stream over the folder's header and line files until it has consumed
     every available file; re-running with the same ``base`` resumes from its checkpoint."""
     order_stream.use_disk_state(spark)
-    headers = order_stream.read_stream(spark, root, "order_headers", "order_headers*.parquet")
-    details = order_stream.read_stream(spark, root, "order_details", "order_details*.parquet")
+    headers = order_stream.read_stream(spark, f"{root}/order_headers[.]parquet", "order_headers")
+    details = order_stream.read_stream(spark, f"{root}/order_details[.]parquet", "order_details")
     sink = f"{base}/order_lines"
     query = order_stream.start_line_ingest(headers, details, sink, f"{base}/_checkpoint")
     query.awaitTermination()
@@ -463,8 +463,8 @@ def stream_daily_completed_sales(spark: SparkSession, root: str, out: str | None
     from its checkpoint."""
     base = store.output_dir(spark, out, "daily")
     order_stream.use_disk_state(spark)
-    headers = order_stream.read_stream(spark, root, "order_headers", "order_headers*.parquet")
-    details = order_stream.read_stream(spark, root, "order_details", "order_details*.parquet")
+    headers = order_stream.read_stream(spark, f"{root}/order_headers[.]parquet", "order_headers")
+    details = order_stream.read_stream(spark, f"{root}/order_details[.]parquet", "order_details")
     products = read_source(spark, root).products
     parts = f"{base}/parts"
     order_stream.start_daily_tally(headers, details, products, parts, f"{base}/_checkpoint").awaitTermination()

@@ -15,7 +15,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,22 +41,13 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several readers.
+    """Compute ``df`` once for several readers: write it to the shared folder and read it back.
 
-    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written there with a
-    reliable checkpoint, which also cuts the lineage. Without one they are persisted in memory
-    and on local disk instead; a lost block is then recomputed from the lineage.
-    """
-    if has_shared_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    This also cuts the lineage, so a lost executor does not repeat the work behind it."""
+    path = new_run_dir(df.sparkSession, "stage")
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df.schema)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -58,3 +58,11 @@ def test_daily_tally_resumes_without_double_counting(spark, sf001):
     first = spark_rows(jobs.stream_daily_completed_sales(spark, sf001, out=out))
     again = spark_rows(jobs.stream_daily_completed_sales(spark, sf001, out=out))
     assert_same_rows(first, again)
+
+
+def test_tables_of_several_files(spark, sf0001):
+    """A table stored as a folder of part files streams the same rows as one file."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name in ("order_headers", "order_details"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_same_rows(spark_rows(jobs.stream_order_line_ingest(spark, folder)), spark_rows(jobs.stream_order_line_ingest(spark, sf0001)))
