@@ -220,7 +220,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     meets = families.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     meets = meets.select("doc_id", "family", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     key = ["family", "left", "right"]
-    sets = docs.join(meets, "doc_id").repartition(*key).sortWithinPartitions(*key)
+    # The merge join is the plan for large inputs; small ones take it too, so that costs stay in proportion.
+    sets = docs.join(meets.hint("merge"), "doc_id").repartition(*key).sortWithinPartitions(*key)
     found = components(sets.mapInArrow(_link_alike(shingle_words, percent), LINKS))
 
     grouped = classes.join(found, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))

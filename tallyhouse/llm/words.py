@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed together; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
@@ -83,10 +83,6 @@ def gram_factors(start: int, n: int) -> np.ndarray:
     return mix(np.arange(start + 1, start + n + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
 
 
-def _large(texts: pa.Array) -> pa.Array:
-    return texts.cast(pa.large_binary()) if texts.type != pa.large_binary() else texts
-
-
 def blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[Block]:
     """Word hashes of a string column, a block of rows at a time; a null has no words.
 
@@ -94,7 +90,8 @@ def blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[Block]:
     """
     if len(texts) == 0:
         return
-    texts = _large(texts).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    texts = texts.fill_null(b"") if texts.null_count else texts
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
