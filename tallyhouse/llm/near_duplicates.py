@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     key = ["family", "left", "right"]
     # The merge join is the plan for large inputs; small ones take it too, so that costs stay in proportion.
     sets = docs.join(meets.hint("merge"), "doc_id").repartition(*key).sortWithinPartitions(*key)
-    found = components(sets.mapInArrow(_link_alike(shingle_words, percent), LINKS))
+    # Written before the components are sought: two Python steps in one task double its workers.
+    found = components(write_stage(sets.mapInArrow(_link_alike(shingle_words, percent), LINKS), "alike"))
 
     grouped = classes.join(found, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     alone = F.coalesce("component_id", "doc_id")
