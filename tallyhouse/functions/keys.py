@@ -85,6 +85,25 @@ def number_in_order(
     return _number_within_slices(sliced, order, name, start_after)
 
 
+def part_ends(df: DataFrame, column: str, parts: int) -> list:
+    """The highest value of each of ``parts`` equal parts of the sorted rows, but for the last part.
+
+    Exact, whatever the number of rows: equal values are counted first, so none of them is hot, and
+    the counts are summed up range by range.
+    """
+    counted = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counted.repartitionByRange(slices_for(counted.count()), column)
+    sliced = store.materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per slice: a bounded, tiny table whatever the data size.
+    offsets = sliced.groupBy("_slice").agg(F.sum("_n").alias("_rows")).select("_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    total = sliced.agg(F.sum("_n")).first()[0] or 0
+    up_to = F.col("_offset") + F.sum("_n").over(Window.partitionBy("_slice").orderBy(column))
+    reached = sliced.join(F.broadcast(offsets), "_slice").withColumn("_up_to", up_to)
+    ends = [F.min(F.when(F.col("_up_to") * parts >= k * total, F.col(column))) for k in range(1, parts)]
+    return list(reached.agg(*ends).first())
+
+
 def dense_rank_desc(df: DataFrame, value: str, name: str) -> DataFrame:
     """Add ``name`` = 1 + the number of distinct ``value``s greater than the row's (no gaps).
 

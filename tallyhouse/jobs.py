@@ -8,21 +8,36 @@ pass ``out=`` to choose another location.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import ntz_literal
-from tallyhouse.operators import analyses, approx, contracts, generate, measures, quality, reports, views, warehouse
+from tallyhouse.operators import (
+    analyses,
+    approx,
+    baskets,
+    changes,
+    constraints,
+    contracts,
+    customers,
+    demand,
+    generate,
+    measures,
+    quality,
+    reports,
+    views,
+    warehouse,
+)
 from tallyhouse.plans import bootstrap as bootstrap_plan
 from tallyhouse.plans import ingest as ingest_plan
 from tallyhouse.plans import layouts
 from tallyhouse.plans import load as load_plan
-from tallyhouse.sources import store
+from tallyhouse.sources import seed, store
 from tallyhouse.streaming import orders as order_stream
-from tallyhouse.sources.tables import OPERATIONAL_SCHEMAS, WAREHOUSE_ORDER, read_source
+from tallyhouse.sources.tables import OPERATIONAL_SCHEMAS, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS, read_source, read_table, table_path
 
 
 def overall_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -162,15 +177,8 @@ def run_quality_checks(spark: SparkSession, root: str, out: str | None = None) -
     ``<out>/quality_checks`` for later comparison; returns this run's counts."""
     target = f"{store.output_dir(spark, out, 'quality')}/quality_checks"
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    src = read_source(spark, root)
-    # Every check shares the raw tables: keep them for the one job so each is read from storage once.
-    shared = src.replace(**{t: src.table(t).persist(StorageLevel.MEMORY_AND_DISK) for t in OPERATIONAL_SCHEMAS})
-    try:
-        results = quality.run_quality_checks(shared).withColumn("checked_at", ntz_literal(run_at))
-        results.coalesce(1).write.mode("append").parquet(target)
-    finally:
-        for t in OPERATIONAL_SCHEMAS:
-            shared.table(t).unpersist()
+    results = quality.run_quality_checks(read_source(spark, root)).withColumn("checked_at", ntz_literal(run_at))
+    results.coalesce(1).write.mode("append").parquet(target)
     written = spark.read.parquet(target).where(F.col("checked_at") == ntz_literal(run_at))
     return written.select("check_name", "violations")
 
@@ -227,24 +235,38 @@ def _load_time(load_ts: dt.datetime | None) -> dt.datetime:
     return (load_ts or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None, microsecond=0)
 
 
-def load_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.load_dim_date(read_source(spark, root))
+def _load_dimension(
+    name: str, spark: SparkSession, root: str, out: str | None, load_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Upsert the source into the dimension stored under ``out``, publish it and return it."""
+    base = store.output_dir(spark, out, "dimensions")
+    stored = store.published_table(spark, base, name, WAREHOUSE_SCHEMAS[name])
+    src = read_source(spark, root)
+    if name == "dim_date":
+        rows = warehouse.load_dim_date(src, stored)
+    else:
+        rows = getattr(warehouse, f"load_{name}")(src, _load_time(load_ts), stored)
+    return store.publish_table(rows, base, name)
+
+
+def load_dim_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load_dimension("dim_date", spark, root, out)
 
 
-def load_dim_customer(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    return warehouse.load_dim_customer(read_source(spark, root), _load_time(load_ts))
+def load_dim_customer(spark: SparkSession, root: str, load_ts: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    return _load_dimension("dim_customer", spark, root, out, load_ts)
 
 
-def load_dim_product(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    return warehouse.load_dim_product(read_source(spark, root), _load_time(load_ts))
+def load_dim_product(spark: SparkSession, root: str, load_ts: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    return _load_dimension("dim_product", spark, root, out, load_ts)
 
 
-def load_dim_branch(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    return warehouse.load_dim_branch(read_source(spark, root), _load_time(load_ts))
+def load_dim_branch(spark: SparkSession, root: str, load_ts: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    return _load_dimension("dim_branch", spark, root, out, load_ts)
 
 
-def load_dim_employee(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    return warehouse.load_dim_employee(read_source(spark, root), _load_time(load_ts))
+def load_dim_employee(spark: SparkSession, root: str, load_ts: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    return _load_dimension("dim_employee", spark, root, out, load_ts)
 
 
 def _first_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None):
@@ -252,17 +274,27 @@ def _first_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = No
     return src, warehouse.build_warehouse(src, _load_time(load_ts))
 
 
-def load_fact_sales(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    return _first_load(spark, root, load_ts)[1].fact_sales
+def load_fact_sales(spark: SparkSession, root: str, load_ts: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Refresh the dimensions stored under ``out`` and replace the fact stored beside them."""
+    base = store.output_dir(spark, out, "dimensions")
+    load_ts = _load_time(load_ts)
+    dims = {name: _load_dimension(name, spark, root, base, load_ts) for name in load_plan.DIMENSIONS}
+    fact = warehouse.load_fact_sales(read_source(spark, root), warehouse.Warehouse(**dims, fact_sales=None), load_ts)
+    return store.publish_table(fact, base, "fact_sales")
+
 
+def reconcile_load(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.reconcile_load(read_source(spark, root), _reporting_load(spark, root))
 
-def reconcile_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    src, wh = _first_load(spark, root, load_ts)
-    return warehouse.reconcile_load(src, wh)
 
+def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.load_summary(_reporting_load(spark, root))
 
-def load_summary(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    return warehouse.load_summary(_first_load(spark, root, load_ts)[1])
+
+def check_warehouse_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the 21 constraints in a star schema built from the raw tables."""
+    wh = _reporting_load(spark, root)
+    return constraints.check_warehouse_constraints(dataclasses.replace(wh, fact_sales=store.materialize(wh.fact_sales)))
 
 
 def fact_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -426,7 +458,7 @@ def write_orders_partitioned(spark: SparkSession, root: str, out: str | None = N
 
 
 def write_lines_bucketed_by_order(
-    spark: SparkSession, root: str, database: str = "tallyhouse_layouts", buckets: int = 16, out: str | None = None
+    spark: SparkSession, root: str, database: str = "tallyhouse_layouts", buckets: int | None = None, out: str | None = None
 ) -> DataFrame:
     """Store orders and lines bucketed by order id as catalog tables; returns their join. A new
     database is placed under ``out`` (by default a run folder under the checkpoint folder)."""
@@ -468,4 +500,36 @@ def stream_daily_completed_sales(spark: SparkSession, root: str, out: str | None
     products = read_source(spark, root).products
     parts = f"{base}/parts"
     order_stream.start_daily_tally(headers, details, products, parts, f"{base}/_checkpoint").awaitTermination()
-    return order_stream.daily_tally(order_stream.read_parts(spark, parts))
\ No newline at end of file
+    return order_stream.daily_tally(order_stream.read_parts(spark, parts))
+
+
+def seed_master_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check the sheet of new master rows and add the batches that pass to the tables under ``out``."""
+    sheet = spark.read.parquet(table_path(root, "new_master_rows"))
+    return seed.seed_master_data(sheet, read_source(spark, root), store.output_dir(spark, out, "masters"))
+
+
+def master_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every difference between the earlier and the current master tables."""
+    earlier = {t: spark.read.schema(OPERATIONAL_SCHEMAS[t]).parquet(table_path(root, f"earlier_{t}")) for t in changes.MASTERS}
+    return changes.master_change_log(earlier, {t: read_table(spark, root, t) for t in changes.MASTERS})
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_retention(read_source(spark, root))
+
+
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_value_scores(read_source(spark, root))
+
+
+def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequently_bought_together(read_source(spark, root))
+
+
+def stock_cover(spark: SparkSession, root: str, period_days: int = 90) -> DataFrame:
+    return demand.stock_cover(read_source(spark, root), period_days)
+
+
+def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    return demand.forecast_product_demand(read_source(spark, root))

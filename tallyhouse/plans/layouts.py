@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.keys import slices_for
 from tallyhouse.operators.lines import unique_lines, unique_orders
-from tallyhouse.sources.tables import OPERATIONAL_SCHEMAS, Source
+from tallyhouse.sources.tables import OPERATIONAL_SCHEMAS, PRIMARY_KEYS, Source
 
 CLUSTERED_COPIES = (
     ("order_headers", "customer_id"),
@@ -27,11 +28,15 @@ CLUSTERED_COPIES = (
 
 
 def write_orders_partitioned(spark: SparkSession, src: Source, path: str) -> DataFrame:
-    """Distinct headers plus ``order_year``, in status/year folders, date-sorted within files."""
+    """Distinct headers plus ``order_year``, in status/year folders, date-sorted within files.
+
+    Rows are dealt by ranges that end within a day, so the orders of one status and year, which may
+    be a large share of all, are written by several tasks.
+    """
     orders = unique_orders(src).withColumn("order_year", F.year("order_date"))
     (
-        orders.repartition("order_status", "order_year")
-        .sortWithinPartitions("order_date")
+        orders.repartitionByRange("order_status", "order_year", "order_date", "order_id")
+        .sortWithinPartitions("order_status", "order_year", "order_date")
         .write.mode("overwrite")
         .partitionBy("order_status", "order_year")
         .parquet(path)
@@ -40,11 +45,12 @@ def write_orders_partitioned(spark: SparkSession, src: Source, path: str) -> Dat
 
 
 def write_lines_bucketed_by_order(
-    spark: SparkSession, src: Source, database: str, buckets: int, location: str | None = None
+    spark: SparkSession, src: Source, database: str, buckets: int | None, location: str | None = None
 ) -> DataFrame:
     """Distinct headers and lines as tables bucketed and sorted by ``order_id`` in ``database``
     (created at ``location`` when it does not exist yet); returns their join read back, which
-    plans without an exchange."""
+    plans without an exchange. Without ``buckets``, their number follows that of the lines."""
+    buckets = buckets or slices_for(src.order_details.count())
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for name, df in (("order_headers", unique_orders(src)), ("order_details", unique_lines(src))):
@@ -71,7 +77,8 @@ def write_clustered_copies(spark: SparkSession, src: Source, root: str) -> DataF
     for table, column in CLUSTERED_COPIES:
         name = f"{table}__{column}"
         path = f"{root}/{name}"
-        tables[table].repartitionByRange(column).sortWithinPartitions(column).write.mode("overwrite").parquet(path)
+        # The row id divides a key that holds a large share of the rows.
+        tables[table].repartitionByRange(column, PRIMARY_KEYS[table]).sortWithinPartitions(column).write.mode("overwrite").parquet(path)
         parts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(name).alias("copy_name"), "total_rows")
         )

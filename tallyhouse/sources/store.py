@@ -15,6 +15,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +70,30 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table stored at ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return read_back(spark, path, schema)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def publish_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the table ``name`` under ``root`` by ``df``, in one step for its readers."""
+    version = new_version_id()
+    write_version({name: df}, f"{root}/{name}", version)
+    commit_version(df.sparkSession, f"{root}/{name}", version, [name])
+    return read_back(df.sparkSession, version_path(f"{root}/{name}", version, name), df.schema)
+
+
+def published_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame | None:
+    """What :func:`publish_table` wrote last, or ``None``."""
+    version = latest_version(spark, f"{root}/{name}")
+    return read_back(spark, version_path(f"{root}/{name}", version, name), schema) if version else None
+
+
 def _manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
@@ -121,16 +146,3 @@ def read_version(
     spark: SparkSession, root: str, version_id: str, schemas: Mapping[str, T.StructType]
 ) -> dict[str, DataFrame]:
     return {name: read_back(spark, version_path(root, version_id, name), schema) for name, schema in schemas.items()}
-
-
-def append_rows(df: DataFrame, table: str) -> None:
-    """Append to a catalog table ``database.name``, creating the database and table if missing."""
-    spark = df.sparkSession
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
-    df.write.mode("append").format("parquet").saveAsTable(table)
-
-
-def full_refresh(df: DataFrame, path: str) -> None:
-    """Replace every row stored at ``path`` with ``df``."""
-    write_table(df, path)

@@ -249,11 +249,6 @@ def read_source(spark: SparkSession, root: str) -> Source:
     return Source(**{name: read_table(spark, root, name) for name in OPERATIONAL_SCHEMAS})
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    schema = OPERATIONAL_SCHEMAS.get(name) or WAREHOUSE_SCHEMAS[name]
-    return spark.createDataFrame([], schema)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df``'s columns to exactly ``schema``'s names, order and types."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

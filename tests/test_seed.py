@@ -1,45 +1,80 @@
-"""Seeding literal master rows: types, defaults, generated ids, contract checks, append."""
+"""New master rows: rules, ids that continue, batches added whole or not at all; and the change log."""
 
 from __future__ import annotations
 
-from decimal import Decimal
+import tempfile
 
 import pytest
 
-from tallyhouse.operators import measures, quality
+from tallyhouse.operators import changes
 from tallyhouse.sources import seed
-from tallyhouse.sources.tables import read_source
-from tests.conftest import spark_rows
+from tallyhouse.sources.tables import OPERATIONAL_SCHEMAS, read_source
 
+SHEET = "line_no long, table_name string, city_name string, region string, category_name string, description string, branch_name string, city_id long, address string, phone string, opening_date date"
 
-def test_seed_rows_fill_defaults_and_ids(spark):
-    # Made-up product rows for the test; stock and the active flag are left out.
-    rows = [
-        {"product_name": "Desk", "category_id": 1, "unit_price": Decimal("120.00"), "unit_cost": Decimal("80.00")},
-        {"product_name": "Lamp", "category_id": 2, "unit_price": Decimal("30.00"), "unit_cost": Decimal("12.50")},
-    ]
-    df = seed.seed_rows(spark, "products", rows, start_after=100)
-    got = sorted((r["product_id"], r["product_name"], r["stock_quantity"], r["is_active"]) for r in df.collect())
-    assert [g[0] for g in got] == [101, 102]
-    assert all(g[2] == 0 and g[3] is True for g in got)
 
+def sheet_of(spark, *rows):
+    """A sheet of rows made up for the test; a row names only its own columns."""
+    names = [part.split()[0] for part in SHEET.split(", ")]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], SHEET).selectExpr(
+        "*", "null::string product_name", "null::long category_id", "null::decimal(10,2) unit_price", "null::decimal(10,2) unit_cost",
+        "null::string first_name", "null::string last_name", "null::string email", "null::date hire_date", "null::decimal(10,2) salary", "null::long branch_id",
+    )
 
-def test_seed_master_data_rejects_and_appends(spark):
-    with pytest.raises(seed.SeedRejected):
-        seed.seed_master_data(spark, "cities", [{"city_id": 1, "city_name": None, "region": "North"}], "seed_test.cities")
-    seed.seed_master_data(spark, "cities", [{"city_id": 1, "city_name": "Alpha", "region": "North"}], "seed_test.cities")
-    seed.seed_master_data(spark, "cities", [{"city_id": 2, "city_name": "Beta", "region": "South"}], "seed_test.cities")
-    assert sorted(r["city_id"] for r in spark.table("seed_test.cities").collect()) == [1, 2]
 
-
-def test_named_measures_and_status_alias(spark, sf0001):
+@pytest.fixture
+def src(spark, sf0001):
     src = read_source(spark, sf0001)
-    assert spark_rows(quality.dq_status_distribution(src))
-    from tallyhouse.operators.warehouse import build_reporting_warehouse
-    import datetime as dt
-
-    wh = build_reporting_warehouse(src, dt.datetime(2026, 8, 1))
-    grain = measures.order_grain(wh.fact_sales, [])
-    row = grain.agg(measures.measure_net_sales(), measures.measure_total_orders(), measures.measure_completion_rate()).first()
-    whole = measures.evaluate_measures(wh, ["net_sales", "total_orders", "completion_rate"]).first()
-    assert tuple(row) == tuple(whole)
+    cities = spark.createDataFrame([(4, "Oldtown", "North"), (7, "Mill", "South")], OPERATIONAL_SCHEMAS["cities"])
+    categories = spark.createDataFrame([(3, "Toys", None, True)], OPERATIONAL_SCHEMAS["categories"])
+    return src.replace(cities=cities, categories=categories, branches=src.branches.limit(0))
+
+
+def told(df):
+    return {r.line_no: (r.table_name, r.failed_rules, r.new_id) for r in df.collect()}
+
+
+def test_ids_continue_and_a_bad_row_keeps_its_whole_batch_out(spark, src):
+    out = tempfile.mkdtemp(prefix="run-")
+    branch = {"table_name": "branches", "branch_name": "Centre", "address": "Main Street 1"}
+    sheet = sheet_of(
+        spark,
+        {"line_no": 5, "table_name": "cities", "city_name": "Ford", "region": "East"},
+        {"line_no": 2, "table_name": "cities", "city_name": "Lake", "region": "East"},
+        {"line_no": 3, "table_name": "categories", "category_name": "TOYS "},
+        {"line_no": 4, "table_name": "categories", "category_name": "Books"},
+        {"line_no": 6, **branch, "city_id": 9},
+        {"line_no": 7, **branch, "city_id": 99},
+        {"line_no": 8, "table_name": "elsewhere"},
+    )
+    assert told(seed.seed_master_data(sheet, src, out)) == {
+        2: ("cities", [], 8),
+        5: ("cities", [], 9),
+        3: ("categories", ["unique"], None),
+        4: ("categories", [], None),
+        6: ("branches", ["required"], None),
+        7: ("branches", ["required", "parent"], None),
+    }
+    assert seed.stored_table(src, out, "cities").count() == 4
+    assert seed.stored_table(src, out, "categories").count() == 1
+
+    again = sheet_of(
+        spark,
+        {"line_no": 1, "table_name": "cities", "city_name": "Lake", "region": "West"},
+        {"line_no": 2, "table_name": "categories", "category_name": "Books", "description": "x" * 300},
+    )
+    assert told(seed.seed_master_data(again, src, out)) == {1: ("cities", ["unique"], None), 2: ("categories", [], 4)}
+    assert [r.is_active for r in seed.stored_table(src, out, "categories").collect()] == [True, True]
+
+
+def test_change_log_of_one_table(spark):
+    kind = "city_id long, city_name string, region string"
+    earlier = spark.createDataFrame([(1, "Ford", None), (2, "Lake", "East"), (3, "Mill", None)], kind)
+    current = spark.createDataFrame([(1, "ford", "West"), (3, "Mill", None), (4, None, None)], kind)
+    rows = {tuple(r) for r in changes.table_changes(earlier, current, "cities").collect()}
+    assert rows == {
+        ("cities", 1, "changed", "city_name", "Ford", "ford"),
+        ("cities", 1, "changed", "region", None, "West"),
+        ("cities", 2, "vanished", None, None, None),
+        ("cities", 4, "added", None, None, None),
+    }
