@@ -509,10 +509,33 @@ def seed_master_data(spark: SparkSession, root: str, out: str | None = None) ->
     return seed.seed_master_data(sheet, read_source(spark, root), store.output_dir(spark, out, "masters"))
 
 
+def _earlier_masters(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: spark.read.schema(OPERATIONAL_SCHEMAS[t]).parquet(table_path(root, f"earlier_{t}")) for t in changes.MASTERS}
+
+
+def reload_warehouse_after_changes(
+    spark: SparkSession, root: str, out: str | None = None, changed_on: dt.date = dt.date(2024, 7, 1)
+) -> DataFrame:
+    """Load the warehouse as of ``changed_on``, from the earlier master tables and the orders before
+    that day, then again from the current tables; returns what the second load changed."""
+    base = store.output_dir(spark, out, "reload")
+    now = read_source(spark, root)
+    orders = now.order_headers.where(F.col("order_date") < ntz_literal(dt.datetime.combine(changed_on, dt.time())))
+    then = now.replace(**_earlier_masters(spark, root), order_headers=orders)
+    first = _load_time(None)
+    loaded = []
+    for i, given in enumerate((then, now)):
+        ingest_plan.ingest(spark, given, f"{base}/ingest-{i}")
+        src = ingest_plan.accepted_source(spark, f"{base}/ingest-{i}")
+        load_ts = first + dt.timedelta(seconds=i)
+        version = load_plan.load_warehouse(spark, src, f"{base}/warehouse", load_ts)
+        loaded.append(load_plan.read_warehouse(spark, f"{base}/warehouse", version))
+    return load_plan.compare_loads(*loaded, src, load_ts)
+
+
 def master_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Every difference between the earlier and the current master tables."""
-    earlier = {t: spark.read.schema(OPERATIONAL_SCHEMAS[t]).parquet(table_path(root, f"earlier_{t}")) for t in changes.MASTERS}
-    return changes.master_change_log(earlier, {t: read_table(spark, root, t) for t in changes.MASTERS})
+    return changes.master_change_log(_earlier_masters(spark, root), {t: read_table(spark, root, t) for t in changes.MASTERS})
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
