@@ -283,12 +283,12 @@ def load_fact_sales(spark: SparkSession, root: str, load_ts: dt.datetime | None
     return store.publish_table(fact, base, "fact_sales")
 
 
-def reconcile_load(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.reconcile_load(read_source(spark, root), _reporting_load(spark, root))
+def reconcile_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return warehouse.reconcile_load(read_source(spark, root), _reporting_load(spark, root, load_ts))
 
 
-def load_summary(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.load_summary(_reporting_load(spark, root))
+def load_summary(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    return warehouse.load_summary(_reporting_load(spark, root, load_ts))
 
 
 def check_warehouse_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -305,8 +305,8 @@ def star_join_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return warehouse.star_join_preview(_first_load(spark, root)[1], n)
 
 
-def _reporting_load(spark: SparkSession, root: str) -> warehouse.Warehouse:
-    return warehouse.build_reporting_warehouse(read_source(spark, root), _load_time(None))
+def _reporting_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> warehouse.Warehouse:
+    return warehouse.build_reporting_warehouse(read_source(spark, root), _load_time(load_ts))
 
 
 def sales_measures(spark: SparkSession, root: str) -> DataFrame:
