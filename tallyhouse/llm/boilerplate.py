@@ -2,7 +2,8 @@
 
 Menus, notices and footers stand on many pages of one site, while a line that is common on the web
 as a whole may be content on each page. So the pages that contain a line are counted per site and
-set against the number of pages of that site.
+set against the number of pages of that site. Copies of a page count as one page: a text is no
+boilerplate because it was collected often.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.stages import write_stage
+
 #: Share of a site's pages from which a line counts as boilerplate.
 RATIO = 0.1
 #: Fewer pages with the line than this say nothing about the site.
@@ -40,16 +43,19 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: flo
     ``n_lines``, the lines that are not blank, and ``n_dropped``, how many of them went.
 
     A line, without the spaces around it, is boilerplate on a site if at least ``least_pages``
-    pages and more than ``ratio`` of all pages of that site contain it. Blank lines stay. Pages
-    without a site form one site of their own; a null text stays null and has no lines, but its
-    page counts. All other columns and repeated rows pass unchanged.
+    pages and more than ``ratio`` of all pages of that site contain it. Pages of a site with the
+    same lines count as one page, and so do all its pages without lines. Blank lines stay. Pages
+    without a site form one site of their own; a null text stays null and has no lines. All other
+    columns and repeated rows pass unchanged.
     """
     sites = F.coalesce(F.col(site).cast("string"), F.lit(""))
     lines = F.split(text, "\n")
     keys = F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), _line_key))
-    totals = pages.groupBy(sites.alias("_site")).agg(F.count("*").alias("_pages"))
+    keys = F.coalesce(keys, F.array().cast("array<bigint>"))
+    distinct = write_stage(pages.select(sites.alias("_site"), keys.alias("_keys")).distinct(), "page-lines")
+    totals = distinct.groupBy("_site").agg(F.count("*").alias("_pages"))
     common = (
-        pages.select(sites.alias("_site"), F.explode(keys).alias("_key"))
+        distinct.select("_site", F.explode("_keys").alias("_key"))
         .groupBy("_site", "_key")
         .agg(F.count("*").alias("_n"))
         .where(F.col("_n") >= least_pages)

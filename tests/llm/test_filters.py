@@ -46,6 +46,12 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert spark.range(1).select(boilerplate.host_of(F.lit("https://me@A.example.org:80/x"))).first()[0] == "a.example.org"
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    rows = [(i, "s", f"text {i}\nmenu") for i in range(60)] + [(i, "s", "a story\nits end\nmenu") for i in range(100, 140)]
+    got = {r["id"]: r["text"] for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "id long, site string, text string"), "site").collect()}
+    assert got[3] == "text 3" and all(got[i] == "a story\nits end" for i in range(100, 140))
+
+
 def test_replies_follow_what_they_quote(spark):
     # A made-up exchange: turn 3 answers turn 0 and turn 2 answers turn 1.
     rows = [(1, 0, "user", "Which way?\nNorth or south?"), (1, 1, "user", "And when?"), (1, 2, "assistant", "> and   WHEN?\nAt noon."),
