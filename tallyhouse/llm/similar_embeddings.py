@@ -5,7 +5,8 @@
    the signs of the rotated coordinates keep neighbours together. Every vector gets its codes.
 3. Runs of code bits are the keys of several hash tables. Vectors that share a key and whose first
    codes differ in few bits are tied together. Key length and table count follow from the number
-   of vectors, so buckets stay short and a pair at the threshold meets with a chance of 0.99.
+   of vectors and from the angles that pairs at the threshold have as seen from the centre, so
+   such a pair meets with a chance of 0.99 also where all vectors share a direction.
 4. Tied vectors form families. In each, all cosines are computed from the original vectors in
    double precision. A large family is cut into blocks, and every two blocks meet in one task.
 """
@@ -47,13 +48,17 @@ def unit_vectors(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray
     return out, fits
 
 
-def learn_rotations(sample: np.ndarray, count: int, steps: int = 40) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Centre of the sample and ``count`` projections to at most 64 coordinates whose signs are the
-    code bits. Each starts from another random rotation and alternates between the codes of the
-    rotated sample and the rotation that fits those codes best."""
+def principal_axes(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centre of the sample and, as columns, at most 64 principal axes."""
     centre = sample.mean(axis=0)
     _, _, axes = np.linalg.svd(sample - centre, full_matrices=False)
-    axes = axes[:64].T
+    return centre, axes[:64].T
+
+
+def learn_rotations(sample: np.ndarray, centre: np.ndarray, axes: np.ndarray, count: int, steps: int = 40) -> list[np.ndarray]:
+    """``count`` projections to rotated axes; the signs of the coordinates are the code bits. Each
+    starts from another random rotation and alternates between the codes of the rotated sample and
+    the rotation that fits those codes best."""
     flat = (sample - centre) @ axes
     found = []
     for seed in range(count):
@@ -62,32 +67,66 @@ def learn_rotations(sample: np.ndarray, count: int, steps: int = 40) -> tuple[np
             u, _, v = np.linalg.svd(np.where(flat @ turn >= 0, 1.0, -1.0).T @ flat)
             turn = (u @ v).T
         found.append(axes @ turn)
-    return centre, found
+    return found
+
+
+def bit_changes(sample: np.ndarray, centre: np.ndarray, axes: np.ndarray, cosine: float) -> np.ndarray:
+    """For each sampled vector, the chance that a code bit differs in a partner at the threshold.
+
+    The partner lies towards another vector of the sample. Seen from the centre its angle is wider
+    than from the origin, the more so the nearer the vector is to the centre. Angles beyond a right
+    one count as right ones.
+    """
+    side = np.roll(sample, 1, axis=0) + 1e-3 * np.random.default_rng(0).standard_normal(sample.shape)
+    side -= (side * sample).sum(axis=1, keepdims=True) * sample
+    norms = np.linalg.norm(side, axis=1, keepdims=True)
+    side = np.divide(side, norms, where=norms > 0, out=np.zeros_like(side))
+    a = (sample - centre) @ axes
+    b = (cosine * sample + math.sqrt(1 - cosine**2) * side - centre) @ axes
+    norms = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return np.arccos(np.clip(np.divide((a * b).sum(axis=1), norms, where=norms > 0, out=np.zeros(len(a))), 0, 1)) / np.pi
+
+
+def _tables(vectors: int, bits: int, changes: np.ndarray) -> tuple[int, int]:
+    """Key length and number of tables for so many vectors: shorter keys need fewer tables but fill
+    the buckets, and sixteen vectors more in a bucket cost about as much as a row of a table."""
+    changes = np.quantile(changes, np.linspace(0, 1, 201))
+    longest = min(bits, max(8, math.ceil(math.log2(max(2, vectors)))))
+    found = []
+    for length in range(min(8, longest), longest + 1):
+        apart, tables = 1 - (1 - changes) ** length, 1
+        while (apart**tables).mean() > 0.01:
+            tables = math.ceil(tables * 1.05)
+        found.append((tables * (1 + vectors / 2**length / 16), length, tables))
+    return min(found)[1:]
 
 
-def _tables(vectors: int, bits: int, cosine: float) -> tuple[int, int]:
-    """Key length and number of tables for so many vectors."""
-    length = min(bits, max(8, math.ceil(math.log2(max(2, vectors)))))
-    agree = (1 - math.acos(cosine) / math.pi) ** length
-    return length, math.ceil(math.log(0.01) / math.log(1 - agree))
+def _code_radius(bits: int, changes: np.ndarray) -> tuple[int, int]:
+    """Number of codes to compare, and the most bits in which a pair at the threshold differs in
+    them. So many codes keep unrelated vectors, which differ in half of the bits, beyond that."""
+    change = float(np.quantile(changes, 0.99))
+    spread = math.sqrt(change * (1 - change))
+    codes = min(16, math.ceil(((4 * spread + 3) / max(0.5 - change, 0.01)) ** 2 / bits))
+    return codes, math.ceil(codes * bits * change + 4 * math.sqrt(codes * bits) * spread)
 
 
-def _encode(length: int, centre: np.ndarray, rotations: list[np.ndarray], key_bits: int, tables: int):
+def _encode(length: int, centre: np.ndarray, rotations: list[np.ndarray], key_bits: int, tables: int, codes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, _ = unit_vectors(batch.column("embedding"), length)
             ids = batch.column("vec_id").to_numpy()
             per_code = rotations[0].shape[1] // key_bits
             weights = np.uint64(1) << np.arange(64, dtype=np.uint64)
-            code = None
+            first = [((rows - centre) @ r >= 0) * weights[: r.shape[1]] for r in rotations[:codes]]
+            flat = np.stack([x.sum(axis=1, dtype=np.uint64) for x in first], axis=1).tobytes()
+            code = pa.Array.from_buffers(pa.binary(8 * codes), len(ids), [None, pa.py_buffer(flat)]).cast(pa.binary())
             for t in range(tables):
                 if t % per_code == 0:
                     signs = (rows - centre) @ rotations[t // per_code] >= 0
-                    code = (signs * weights[: signs.shape[1]]).sum(axis=1, dtype=np.uint64) if code is None else code
                 part = signs[:, t % per_code * key_bits :][:, :key_bits]
                 key = (part * weights[:key_bits]).sum(axis=1, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), t, np.int32)), pa.array(key.view(np.int64)), pa.array(ids), pa.array(code.view(np.int64))],
+                    [pa.array(np.full(len(ids), t, np.int32)), pa.array(key.view(np.int64)), pa.array(ids), code],
                     names=["table", "key", "vec_id", "code"],
                 )
 
@@ -100,7 +139,8 @@ def _tie_codes(radius: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, ["table", "key"]):
-            ids, codes = table.column("vec_id").to_numpy(), table.column("code").to_numpy().view(np.uint64)
+            ids = table.column("vec_id").to_numpy()
+            codes = np.frombuffer(b"".join(table.column("code").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
             starts = run_starts([table.column("table").to_numpy(), table.column("key").to_numpy()])
             sizes = np.diff(np.append(starts, len(ids)))
             a, b = [], []
@@ -108,7 +148,7 @@ def _tie_codes(radius: int):
             short = np.repeat(sizes <= _SHORT_RUN, sizes)
             for step in range(1, min(_SHORT_RUN, int(sizes.max()))):
                 i = np.flatnonzero(short[:-step] & (np.arange(len(ids) - step) + step < place[:-step]))
-                i = i[np.bitwise_count(codes[i] ^ codes[i + step]) <= radius]
+                i = i[np.bitwise_count(codes[i] ^ codes[i + step]).sum(axis=1) <= radius]
                 a.append(ids[i])
                 b.append(ids[i + step])
             for start, size in zip(starts[sizes > _SHORT_RUN], sizes[sizes > _SHORT_RUN]):
@@ -118,7 +158,7 @@ def _tie_codes(radius: int):
                         reached.append(int(left[0]))
                         left = left[1:]
                     i = reached.pop()
-                    near = np.bitwise_count(codes[left] ^ codes[i]) <= radius
+                    near = np.bitwise_count(codes[left] ^ codes[i]).sum(axis=1) <= radius
                     hit, left = left[near], left[~near]
                     reached.extend(hit.tolist())
                     a.append(ids[hit])
@@ -179,12 +219,12 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toArrow()
     if sample.num_rows:
         rows, _ = unit_vectors(sample.column("embedding").combine_chunks(), length)
-        key_bits, tables = _tables(total, min(64, length), cosine)
-        centre, rotations = learn_rotations(rows, math.ceil(tables / (min(64, *rows.shape) // min(key_bits, *rows.shape))))
-        key_bits = min(key_bits, rotations[0].shape[1])
-        bits, flip = rotations[0].shape[1], math.acos(cosine) / math.pi
-        radius = math.ceil(bits * flip + 4 * math.sqrt(bits * flip * (1 - flip)))
-        encoded = classes.mapInArrow(_encode(length, centre, rotations, key_bits, tables), "table int, key long, vec_id long, code long")
+        centre, axes = principal_axes(rows)
+        bits, changes = axes.shape[1], bit_changes(rows, centre, axes, cosine)
+        key_bits, tables = _tables(total, bits, changes)
+        codes, radius = _code_radius(bits, changes)
+        rotations = learn_rotations(rows, centre, axes, max(codes, math.ceil(tables / (bits // key_bits))))
+        encoded = classes.mapInArrow(_encode(length, centre, rotations, key_bits, tables, codes), "table int, key long, vec_id long, code binary")
         buckets = encoded.repartition("table", "key").sortWithinPartitions("table", "key")
         ties = components(buckets.mapInArrow(_tie_codes(radius), LINKS))
     else:

@@ -81,6 +81,17 @@ def test_similar_embeddings(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(n, len(rows)))
 
 
+def test_embeddings_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(0.7**0.5 * np.eye(64)[0] + 0.3**0.5 * unit(rng.standard_normal((3000, 64))))
+    side = rng.standard_normal((600, 64))
+    side = unit(side - (side * base[:600]).sum(axis=1, keepdims=True) * base[:600])
+    rows = list(enumerate(np.concatenate([base, 0.955 * base[:600] + (1 - 0.955**2) ** 0.5 * side]).tolist()))
+    got = {r["vec_id"]: r["component_id"] for r in similar_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert sum(got[3000 + i] == got[i] for i in range(600)) >= 0.98 * 600
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near.near_duplicates(docs).count() == 0
