@@ -20,9 +20,9 @@ SUPPORT = 0.75
 STEPS = 4
 #: Groups of fewer texts are compared with all texts instead.
 LEAST_GROUP = 50
-#: Squared distance beyond which a text is rejected. For normal data with as many dimensions as
-#: ``FEATURES`` that is one text in a hundred million.
-CUTOFF = 45.0
+#: Squared distance beyond which a text is rejected: the 99.9 % quantile of the chi-square
+#: distribution with as many degrees of freedom as there are ``FEATURES``.
+CUTOFF = 18.47
 FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
 # Smallest spread of each feature. Most texts repeat no line and hold no symbol, which would leave
 # no tolerance for the few that do so a little.

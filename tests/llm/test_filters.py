@@ -37,6 +37,13 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert len(rows) == 122 + len(odd_documents())
 
 
+def test_quality_rejects_many_symbols_alone(spark):
+    good = [(i, " ".join(prose(i, 100 + i)), "en", "s", 0) for i in range(120)]
+    littered = [(500, " ".join(w + "#" * (i < 90) for i, w in enumerate(prose(7, 200))), "en", "s", 0)]
+    kept = {r["doc_id"]: r["kept"] for r in outliers.judge(spark.createDataFrame([*good, *littered], DOCS)).collect()}
+    assert not kept.pop(500) and all(kept.values())
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "big" if i < 90 else "small", f"text {i}\n menu \n\nnews {i % 15}") for i in range(100)] + [(200, None, None), (201, "big", "")]
     got = {r["id"]: r for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "id long, site string, text string"), "site", ratio=0.1).collect()}
