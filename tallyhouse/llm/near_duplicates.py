@@ -3,15 +3,13 @@
 1. Each document becomes a set of word shingles. Documents with equal sets form one class, and
    one of them stands for it from here on.
 2. The set is reduced to ``TREES`` sequences of ``DEPTH`` minimum hashes. Each sequence is one
-   sort order of all documents; the longer the common prefix of two neighbours in an order, the
-   more alike they are. Neighbours sharing ``FIRST_DEPTH`` values or more are tied together, which
-   puts every run of rows with such a common prefix into one family, however long the run is.
-3. The depth adapts to the region: a family of more than ``BLOCK_SHINGLES`` shingles is split by
-   demanding one more common value, up to ``DEPTH``.
-4. Inside each family the similarities are computed from the full sets. A family still too large
-   for one task is cut into blocks, and every two blocks meet in one task.
-
-With 20 orders, a pair at a similarity of 0.8 is missed once in a million cases at depth 3.
+   sort order of all documents. Neighbours with equal sequences are tied together, which puts
+   every run of such rows into one family, however long the run is.
+3. Inside each family the similarities are computed from the full sets. A family of more than
+   ``BLOCK_SHINGLES`` shingles is cut into blocks, and every two blocks meet in one task.
+
+With 20 orders of depth 3, a pair at a similarity of 0.8 is missed once in a million cases, whatever
+the size of its family.
 """
 
 from __future__ import annotations
@@ -28,8 +26,7 @@ from tallyhouse.llm.components import LINKS, components
 from tallyhouse.llm.stages import run_starts, whole_keys, write_stage
 
 TREES = 20
-DEPTH = 8
-FIRST_DEPTH = 3
+DEPTH = 3
 BLOCK_SHINGLES = 4_000_000
 _BINS = TREES * DEPTH
 _STEP = np.uint64((1 << 64) // _BINS + 1)
@@ -86,9 +83,9 @@ def _describe(size: int):
 
 
 def _tie_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of successive rows of a sorted task with the length of their common prefix. The first
-    and the last row also come out unlinked (``b`` null), to be tied to the tasks beside."""
-    names = ["a", "b", "shared", "tree", "values"]
+    """Links of successive rows of a sorted task with equal values. The first and the last row also
+    come out unlinked (``b`` null), to be tied to the tasks beside."""
+    names = ["a", "b", "tree", "values"]
     before = first = None
     for batch in batches:
         if not batch.num_rows:
@@ -100,51 +97,40 @@ def _tie_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         before = batch.slice(batch.num_rows - 1)
         ids, tree = batch.column("doc_id").to_numpy(), batch.column("tree").to_numpy()
         flat = np.frombuffer(b"".join(batch.column("values").to_pylist()), dtype=np.uint16).reshape(-1, DEPTH)
-        shared = np.cumprod((flat[1:] == flat[:-1]) & (tree[1:] == tree[:-1])[:, None], axis=1).sum(axis=1)
-        near = np.flatnonzero(shared >= FIRST_DEPTH)
+        near = np.flatnonzero((flat[1:] == flat[:-1]).all(axis=1) & (tree[1:] == tree[:-1]))
         none = pa.nulls(len(near))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[near + 1]), pa.array(ids[near]), pa.array(shared[near].astype(np.int32)), none.cast(pa.int32()), none.cast(pa.binary())],
+            [pa.array(ids[near + 1]), pa.array(ids[near]), none.cast(pa.int32()), none.cast(pa.binary())],
             names=names,
         )
     for end in (first, before) if first is not None else ():
         yield pa.RecordBatch.from_arrays(
-            [end.column("doc_id"), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), end.column("tree"), end.column("values")], names=names
+            [end.column("doc_id"), pa.nulls(1, pa.int64()), end.column("tree"), end.column("values")], names=names
         )
 
 
 def _neighbour_links(described: DataFrame) -> DataFrame:
-    """``(a, b, shared)``: neighbours in any order that share at least ``FIRST_DEPTH`` values."""
+    """``(a, b)``: neighbours in any order that share all its values."""
     rows = described.select(
         "doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substring("orders", t * (2 * DEPTH) + 1, F.lit(2 * DEPTH)))).alias("tree", "values")
     )
-    out = "a long, b long, shared int, tree int, values binary"
+    out = "a long, b long, tree int, values binary"
     order = ["tree", "values", "doc_id"]
     ties = write_stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_tie_neighbours, out), "neighbours")
     # Two rows per task are left to be tied: the ends of the ranges.
     ends = ties.where("b is null").select(F.col("a").alias("doc_id"), "tree", "values")
     across = ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(_tie_neighbours, out)
-    return ties.unionByName(across).where("b is not null and a <> b").select("a", "b", "shared")
+    return ties.unionByName(across).where("b is not null and a <> b").select("a", "b")
 
 
 def _families(links: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(doc_id, family, blocks)``: documents that may have a near duplicate, in families small
-    enough for one task where a longer common prefix achieves that, else with a block count."""
-    done, depth = None, FIRST_DEPTH
-    while True:
-        found = components(links.where(F.col("shared") >= depth))
-        members = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
-        members = members.join(sizes, F.col("node") == F.col("doc_id")).select("doc_id", F.col("component").alias("family"), "n_shingles")
-        weight = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-        sized = write_stage(members.join(weight, "family").select("doc_id", "family", "blocks"), "families")
-        large = sized.where("blocks > 1")
-        last = depth == DEPTH or large.isEmpty()
-        kept = sized if last else sized.where("blocks = 1")
-        done = kept if done is None else done.unionByName(kept)
-        if last:
-            return done
-        depth += 1
-        links = links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi")
+    """``(doc_id, family, blocks)``: documents that may have a near duplicate, and into how many
+    blocks their family is cut so that two of them fit one task."""
+    found = components(links)
+    members = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+    members = members.join(sizes, F.col("node") == F.col("doc_id")).select("doc_id", F.col("component").alias("family"), "n_shingles")
+    weight = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    return write_stage(members.join(weight, "family").select("doc_id", "family", "blocks"), "families")
 
 
 def _link_alike(size: int, percent: int):

@@ -12,7 +12,7 @@ from tallyhouse.llm import near_duplicates as near
 from tallyhouse.llm.components import components
 from tallyhouse.llm.passages import drop_repeated_passages
 from tallyhouse.llm.similar_embeddings import similar_embeddings
-from tests.llm.rows import DOCS, odd_documents
+from tests.llm.rows import DOCS, odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -40,6 +40,14 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_pairs_in_large_families(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 100)  # each pair is a family of two blocks
+    texts = [prose(i, 100) for i in range(500)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(1000 + i, " ".join(t[:90] + prose(1000 + i, 10))) for i, t in enumerate(texts)]
+    got = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()}
+    assert all(got[1000 + i] == i for i in range(500))
+
+
 @pytest.mark.parametrize("size", [2, 13, 50])
 def test_repeated_passages(spark, size):
     rows = odd_documents()
