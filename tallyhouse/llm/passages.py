@@ -33,8 +33,8 @@ _SHORTEST_PHRASE = 4
 
 
 def _file_windows(size: int):
-    """Rows ``(phrase, doc_id, start, n, windows)``: ``n`` windows from word ``start`` on, with the
-    lower 32 bits of their hashes. Rows without ``windows`` repeat a smaller document for sure."""
+    """Rows ``(phrase, doc_id, start, n, windows)``: ``n`` windows from word ``start`` on, with
+    their hashes. Rows without ``windows`` repeat a smaller document for sure."""
     span = max(1, min(size - _SHORTEST_PHRASE, _MOST_WINDOWS))
     names = ["phrase", "doc_id", "start", "n", "windows"]
 
@@ -63,9 +63,9 @@ def _file_windows(size: int):
                 key[known] = words.mix(key[known] + owner[known].astype(np.uint64) * np.uint64(31) + start[known].astype(np.uint64))
                 sent = np.repeat(~known, n)
                 sizes = np.where(known, 0, n)
-                offsets = pa.py_buffer((np.concatenate([[0], np.cumsum(sizes)]) * 4).astype(np.int32).tobytes())
+                offsets = pa.py_buffer((np.concatenate([[0], np.cumsum(sizes)]) * 8).astype(np.int32).tobytes())
                 valid = pa.py_buffer(np.packbits(~known, bitorder="little").tobytes())
-                hashes = pa.py_buffer(window[at][sent].astype("<u4").tobytes())
+                hashes = pa.py_buffer(window[at][sent].astype("<u8").tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(key.view(np.int64)),
@@ -89,7 +89,7 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         known = windows.is_null().to_numpy(zero_copy_only=False)
         repeated = np.where(known, (np.int64(1) << n.astype(np.int64)) - 1, 0)
         open_ = np.flatnonzero(~known)
-        hashes = np.frombuffer(b"".join(windows.drop_null().to_pylist()), dtype="<u4")
+        hashes = np.frombuffer(b"".join(windows.drop_null().to_pylist()), dtype="<u8")
         row = np.repeat(open_, n[open_])
         order = np.lexsort((ids[row], hashes, phrase[row]))
         nodes = run_starts([phrase[row[order]], hashes[order]])

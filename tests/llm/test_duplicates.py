@@ -48,6 +48,12 @@ def test_pairs_in_large_families(spark, monkeypatch):
     assert all(got[1000 + i] == i for i in range(500))
 
 
+def test_different_passages_around_one_phrase(spark):
+    # The hash of these five words is small, so nearly all windows are filed under them.
+    docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d w3 x"), "id").alias("text"))
+    assert drop_repeated_passages(docs, 6).where("n_removed > 0").count() == 0
+
+
 @pytest.mark.parametrize("size", [2, 13, 50])
 def test_repeated_passages(spark, size):
     rows = odd_documents()
