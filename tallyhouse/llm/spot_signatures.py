@@ -9,30 +9,37 @@ told apart without looking at a single spot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.llm.words import Block, blocks, mix
 
 #: How many of the most common words open a spot, and how many content words follow each.
 COMMON_WORDS = 32
 CHAIN = 2
+#: Different words that a task counts before it hands them on.
+COUNTED_WORDS = 1 << 20
 
 
 def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> list[int]:
     """Hashes of the ``count`` most common words of all texts, whatever their case; ties by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, n = none = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for block in blocks(batch.column("text"), fold_case=True):
-                words, n = np.unique(block.hash, return_counts=True)
+            counted = [(words, n), *(np.unique(b.hash, return_counts=True) for b in blocks(batch.column("text"), fold_case=True))]
+            words, place = np.unique(np.concatenate([w for w, _ in counted]), return_inverse=True)
+            n = np.zeros(len(words), dtype=np.int64)
+            np.add.at(n, place, np.concatenate([c for _, c in counted]))
+            if len(words) > COUNTED_WORDS:
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+                words, n = none
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(count).collect()]
@@ -65,6 +72,19 @@ def _fingerprints(texts: pa.Array, common: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(values))
 
 
+def fingerprinter(common: list[int], columns: Mapping[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What :func:`add_fingerprints` does to the batches of a task, for jobs that make their texts there."""
+    words = np.array(common, dtype=np.int64).view(np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            made = [_fingerprints(c, words) if f in columns else c for f, c in zip(names, batch.columns)]
+            yield pa.RecordBatch.from_arrays(made, names=[columns.get(f, f) for f in names])
+
+    return run
+
+
 def add_fingerprints(df: DataFrame, common: list[int], columns: Mapping[str, str]) -> DataFrame:
     """``df`` with the fingerprint of each text column in ``columns`` in its place, under the name given there.
 
@@ -74,15 +94,7 @@ def add_fingerprints(df: DataFrame, common: list[int], columns: Mapping[str, str
     """
     spots = T.ArrayType(T.LongType())
     fields = [T.StructField(columns[f.name], spots) if f.name in columns else f for f in df.schema.fields]
-    schema, words = T.StructType(fields), np.array(common, dtype=np.int64).view(np.uint64)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [f.name for f in to_arrow_schema(schema)]
-        for batch in batches:
-            made = [_fingerprints(c, words) if f in columns else c for f, c in zip(batch.schema.names, batch.columns)]
-            yield pa.RecordBatch.from_arrays(made, names=names)
-
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(fingerprinter(common, columns), T.StructType(fields))
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
