@@ -27,6 +27,7 @@ from tallyhouse.operators import (
     generate,
     measures,
     quality,
+    quality_suite,
     reports,
     views,
     warehouse,
@@ -177,7 +178,7 @@ def run_quality_checks(spark: SparkSession, root: str, out: str | None = None) -
     ``<out>/quality_checks`` for later comparison; returns this run's counts."""
     target = f"{store.output_dir(spark, out, 'quality')}/quality_checks"
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    results = quality.run_quality_checks(read_source(spark, root)).withColumn("checked_at", ntz_literal(run_at))
+    results = quality_suite.run_quality_checks(read_source(spark, root)).withColumn("checked_at", ntz_literal(run_at))
     results.coalesce(1).write.mode("append").parquet(target)
     written = spark.read.parquet(target).where(F.col("checked_at") == ntz_literal(run_at))
     return written.select("check_name", "violations")
@@ -278,7 +279,7 @@ def load_fact_sales(spark: SparkSession, root: str, load_ts: dt.datetime | None
     """Refresh the dimensions stored under ``out`` and replace the fact stored beside them."""
     base = store.output_dir(spark, out, "dimensions")
     load_ts = _load_time(load_ts)
-    dims = {name: _load_dimension(name, spark, root, base, load_ts) for name in load_plan.DIMENSIONS}
+    dims = store.side_by_side({name: lambda n=name: _load_dimension(n, spark, root, base, load_ts) for name in load_plan.DIMENSIONS})
     fact = warehouse.load_fact_sales(read_source(spark, root), warehouse.Warehouse(**dims, fact_sales=None), load_ts)
     return store.publish_table(fact, base, "fact_sales")
 

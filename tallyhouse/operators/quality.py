@@ -168,40 +168,3 @@ def dq_order_date_range(src: Source) -> DataFrame:
     return src.order_headers.agg(
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")
     )
-
-
-def run_quality_checks(src: Source) -> DataFrame:
-    """Every check as one row ``(check_name, violations)``, planned as a single job.
-
-    The de-duplicated headers and lines feed several checks; their identical exchanges are
-    planned once and reused, so each raw table is scanned once.
-    """
-
-    def single(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check_name"), F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias("violations"))
-
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).transform(lambda d: single(d, "n", name))
-
-    line_values = dq_invalid_line_values(src)
-    product_values = dq_invalid_product_values(src)
-    parts = [
-        counted(dq_duplicate_customer_emails(src), "duplicate_customer_emails"),
-        counted(dq_duplicate_employee_emails(src), "duplicate_employee_emails"),
-        single(dq_orders_without_customer(src), "invalid_orders_without_customer", "orders_without_customer"),
-        single(dq_orders_without_employee(src), "invalid_orders_without_employee", "orders_without_employee"),
-        single(dq_orders_without_branch(src), "invalid_orders_without_branch", "orders_without_branch"),
-        single(dq_details_without_order(src), "invalid_details_without_order", "details_without_order"),
-        single(dq_details_without_product(src), "invalid_details_without_product", "details_without_product"),
-        single(dq_orders_before_registration(src), "orders_before_registration", "orders_before_registration"),
-        single(dq_employee_branch_mismatch(src), "employee_branch_mismatch", "employee_branch_mismatch"),
-        single(dq_orders_without_details(src), "orders_without_details", "orders_without_details"),
-        counted(dq_duplicate_order_products(src), "duplicate_order_products"),
-        single(line_values, "invalid_quantity_rows", "invalid_quantity_rows"),
-        single(line_values, "invalid_price_rows", "invalid_price_rows"),
-        single(line_values, "invalid_discount_rows", "invalid_discount_rows"),
-        single(product_values, "invalid_product_prices", "invalid_product_prices"),
-        single(product_values, "invalid_product_costs", "invalid_product_costs"),
-        single(product_values, "invalid_stock_quantities", "invalid_stock_quantities"),
-    ]
-    return reduce(DataFrame.unionByName, parts)

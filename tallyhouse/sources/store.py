@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -125,15 +126,16 @@ def write_version(tables: Mapping[str, DataFrame], root: str, version_id: str) -
     The tables are independent, so their write jobs are submitted side by side and share the
     cluster; the first failure is raised once all have finished.
     """
-    items = list(tables.items())
-    if len(items) == 1:
-        name, df = items[0]
-        write_table(df, version_path(root, version_id, name))
-        return
-    with ThreadPoolExecutor(max_workers=min(len(items), 8)) as pool:
-        futures = [pool.submit(write_table, df, version_path(root, version_id, name)) for name, df in items]
-    for future in futures:
-        future.result()
+    side_by_side({name: lambda n=name, df=df: write_table(df, version_path(root, version_id, n)) for name, df in tables.items()})
+
+
+def side_by_side(jobs: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Results of independent jobs that share the cluster; the first failure is raised once all have ended."""
+    if len(jobs) <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=min(len(jobs), 8)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: future.result() for name, future in futures.items()}
 
 
 def commit_version(spark: SparkSession, root: str, version_id: str, names: Iterable[str]) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.operators import quality_sql
+from tallyhouse.operators import quality_sql, quality_suite
+from tallyhouse.sources.tables import read_source
 from tests.conftest import assert_matches_sql, data_root, spark_rows
 
 NAMES = [
@@ -36,8 +37,15 @@ def test_matches_reference_sql(spark, scale, name):
     assert_matches_sql(getattr(jobs, name)(spark, root), root, sql)
 
 
-def test_run_matches_single_checks(spark, sf001):
+def test_run_reads_each_table_once(spark, sf001):
+    plan = quality_suite.run_quality_checks(read_source(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 6 and "ReusedExchange" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_matches_single_checks(spark, scale):
     """The one-job suite reports exactly what the single checks find."""
+    sf001 = data_root(scale)
     counts = dict(spark_rows(jobs.run_quality_checks(spark, sf001)))
     assert len(counts) == 17
 
