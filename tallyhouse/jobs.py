@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,13 @@ from tallyhouse.operators import (
     quality,
     quality_suite,
     reports,
+    slicers,
     views,
     warehouse,
 )
 from tallyhouse.plans import bootstrap as bootstrap_plan
 from tallyhouse.plans import ingest as ingest_plan
-from tallyhouse.plans import layouts
+from tallyhouse.plans import layouts, monthly
 from tallyhouse.plans import load as load_plan
 from tallyhouse.sources import seed, store
 from tallyhouse.streaming import orders as order_stream
@@ -325,6 +327,24 @@ def evaluate_measures(
     return measures.evaluate_measures(_reporting_load(spark, root), names, by, filters).orderBy(*by)
 
 
+def sales_slicer_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the measures for every choice of year, branch, category and customer city under ``out``;
+    ``operators.slicers.sliced_report`` answers reports from the returned table."""
+    path = f"{store.output_dir(spark, out, 'slicers')}/sales_slicer_totals"
+    store.write_table(slicers.sales_slicer_totals(_reporting_load(spark, root)), path)
+    return store.read_back(spark, path)
+
+
+def estimate_buyers_by_slice(
+    spark: SparkSession, root: str, out: str | None = None, by: tuple[str, ...] = ("order_year", "region", "category_id")
+) -> DataFrame:
+    """Store a summary of the buyers of each day, branch and category under ``out``; returns the distinct
+    buyers of each year, branch region and category, estimated from the summaries alone."""
+    path = f"{store.output_dir(spark, out, 'slicers')}/buyer_summaries"
+    store.write_table(slicers.buyer_summaries(_reporting_load(spark, root)), path)
+    return slicers.estimate_buyers(store.read_back(spark, path), by)
+
+
 def _report(name: str, spark: SparkSession, root: str, filters: dict | None) -> DataFrame:
     return reports.REPORTS[name](_reporting_load(spark, root), filters)
 
@@ -472,6 +492,28 @@ def write_clustered_copies(spark: SparkSession, root: str, out: str | None = Non
     return layouts.write_clustered_copies(spark, read_source(spark, root), store.output_dir(spark, out, "clustered"))
 
 
+def append_monthly_orders(
+    spark: SparkSession, root: str, database: str | None = None, out: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Append each month's orders and lines to catalog tables, created if missing, and deliver all months
+    again to see that nothing is added twice; returns the rows each month brought.
+
+    Without ``database`` a new one is created under ``out``.
+    """
+    base = store.output_dir(spark, out, "orders")
+    database = database or f"orders_{uuid.uuid4().hex}"
+    for _ in range(deliveries):
+        log = monthly.append_monthly_orders(spark, read_source(spark, root), database, f"{base}/{database}.db")
+    return log
+
+
+def write_orders_for_combined_lookups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the orders once in blocks that lookups by customer, employee or branch can skip; returns how
+    many blocks a lookup by each of the three reads."""
+    path = f"{store.output_dir(spark, out, 'layouts')}/orders_interleaved"
+    return layouts.write_orders_for_combined_lookups(spark, read_source(spark, root), path)
+
+
 def _ingest_stream(spark: SparkSession, root: str, base: str) -> str:
     """Run the order-line stream over the folder's header and line files until it has consumed
     every available file; re-running with the same ``base`` resumes from its checkpoint."""
