@@ -7,19 +7,48 @@ its ids, which is several times faster than encoding every text.
 
 from __future__ import annotations
 
-import re
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _WORD_END = "</w>"
 _BOUNDARY = "<|startoftext|>"
-# A full stop or comma between a letter and a space is a token run of its own.
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 _PIECES_AT_ONCE = 2000
 _MOST_PIECES = 600_000
 
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Letters and signs never share a token run, so a word is known whatever sign follows it. An apostrophe
+# may belong to a run with letters, and of the other bytes only the accented Latin letters are told apart.
+_LETTER, _SIGN = 1, 2
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
+_KIND[[b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'"]] = _SIGN
+_ACCENTED = np.zeros(256, dtype=bool)
+_ACCENTED[[b for b in range(0x80, 0xC0) if chr(b + 0x40).isalpha()]] = True
+#: The capital letter whose lower case depends on the letters behind it, also across signs.
+_SIGMA = "Σ".encode()
+
+
+def split_pieces(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """Lower-cased pieces of all texts in a row, and the number of pieces of each text."""
+    joined = b"\n".join([*texts, b""])
+    data = np.frombuffer(joined, dtype=np.uint8)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    if _SIGMA not in joined:
+        kind = _KIND[data]
+        accented = np.flatnonzero((data[:-1] == 0xC3) & _ACCENTED[data[1:]])
+        kind[accented] = kind[accented + 1] = _LETTER
+        cuts = np.flatnonzero(kind[1:] + kind[:-1] == _LETTER + _SIGN) + 1
+        data = np.insert(data, cuts, 32)
+        ends = ends + np.searchsorted(cuts, ends)
+    space = _SPACE[data]
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    first = int(len(data) > 0 and not space[0])
+    counts = np.diff(np.searchsorted(starts, ends) + first, prepend=0)
+    return data.tobytes().lower().split(), counts
+
 
 class WordTokenizer:
     """Encodes texts with the ``tokenizers`` file at ``path``, without special tokens; their
@@ -46,12 +75,12 @@ class WordTokenizer:
         """Ids of all texts in a row, and the number of ids of each text."""
         if len(self._piece) > _MOST_PIECES:
             self._forget()
-        pieces = [_STOP.sub(rb" \1", text.lower()).split() for text in texts]
-        new = set(chain.from_iterable(pieces)).difference(self._piece)
-        if new:
-            self._learn(new)
-        counts = [len(p) for p in pieces]
-        at = np.fromiter(map(self._piece.__getitem__, chain.from_iterable(pieces)), dtype=np.int64, count=sum(counts))
+        pieces, counts = split_pieces(texts)
+        at = np.fromiter(map(self._piece.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            self._learn({pieces[i] for i in unknown})
+            at[unknown] = [self._piece[pieces[i]] for i in unknown]
         lengths = self._length[at]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
@@ -67,7 +96,7 @@ class WordTokenizer:
         ids, lengths = [], []
         for i in range(0, len(words), _PIECES_AT_ONCE):
             part = words[i : i + _PIECES_AT_ONCE]
-            found = np.array(self._plain.encode(" ".join(part), add_special_tokens=False).ids, dtype=np.uint32)
+            found = np.array(self._plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype=np.uint32)
             ends = np.flatnonzero(self._ends_word[found]) + 1
             if len(ends) == len(part):
                 ids.append(found)
@@ -90,7 +119,7 @@ class WordTokenizer:
                 lengths.append(np.array([len(e.ids)]))
             return
         joined = _BOUNDARY.join([*pieces, ""])
-        found = np.array(self._bounded.encode(joined, add_special_tokens=False).ids, dtype=np.uint32)
+        found = np.array(self._bounded.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
         bounds = np.flatnonzero(found == self._boundary)
         ids.append(found[found != self._boundary])
         lengths.append(np.diff(bounds, prepend=-1) - 1)

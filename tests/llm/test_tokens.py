@@ -14,7 +14,8 @@ from tests.llm.rows import DOCS, odd_documents
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-ODD = ["it's x.'s ", "  a  b \n c\n\n d \t", "İstanbul ΟΔΟΣ क़ 힣각", "<|endoftext|> x<|startoftext|>", "foo.,bar. baz.\n,.", "a\x1cb \xa0 c\x85d"]
+ODD = ["it's x.'s ", "  a  b \n c\n\n d \t", "İstanbul ΟΔΟΣ क़ 힣각", "<|endoftext|> x<|startoftext|>", "foo.,bar. baz.\n,.", "a\x1cb \xa0 c\x85d",
+       "ΑΣ.b ΑΣ. Σ", "x'y''s $'s 's$re 'rex$'ve", "é.É,×a÷.b é́. ≠a", "1.a2$3 a1,", " ", "..", "a."]
 
 
 def documents(spark):
