@@ -15,8 +15,6 @@ from tallyhouse.llm.stages import write_stage
 
 #: Share of a site's pages from which a line counts as boilerplate.
 RATIO = 0.1
-#: Fewer pages with the line than this say nothing about the site.
-LEAST_PAGES = 5
 
 _BREAKS = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|article|section|nav|header|footer|body)\b[^>]*>"
 _UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<!doctype[^>]*>"
@@ -38,15 +36,16 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = RATIO) -> DataFrame:
     """``pages`` with the boilerplate lines taken out of the column ``text``, and two more columns:
     ``n_lines``, the lines that are not blank, and ``n_dropped``, how many of them went.
 
-    A line, without the spaces around it, is boilerplate on a site if at least ``least_pages``
-    pages and more than ``ratio`` of all pages of that site contain it. Pages of a site with the
-    same lines count as one page, and so do all its pages without lines. Blank lines stay. Pages
-    without a site form one site of their own; a null text stays null and has no lines. All other
-    columns and repeated rows pass unchanged.
+    A line, without the spaces around it, is boilerplate on a site if more than ``ratio`` of all pages
+    of that site contain it, whatever their number. No line is common to a single page, so a line that
+    no other page has always stays. Pages of a site with the same lines count as one page, and so do
+    all its pages without lines. Blank lines stay. Pages without a site form one site of their own; a
+    null text stays null and has no lines. All other columns and repeated rows pass unchanged, but for
+    columns named like the two new ones, which are replaced. An empty table gives an empty one.
     """
     sites = F.coalesce(F.col(site).cast("string"), F.lit(""))
     lines = F.split(text, "\n")
@@ -58,12 +57,13 @@ def drop_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: flo
         distinct.select("_site", F.explode("_keys").alias("_key"))
         .groupBy("_site", "_key")
         .agg(F.count("*").alias("_n"))
-        .where(F.col("_n") >= least_pages)
+        .where(F.col("_n") > 1)
         .join(totals, "_site")
         .where(F.col("_n") > ratio * F.col("_pages"))
     )
-    # At most (lines of an average page) / ratio keys for each site.
-    by_site = common.groupBy("_site").agg(F.collect_list("_key").alias("_common"))
+    # At most (lines of an average page) / ratio keys for each site. Stored, so that the join below has
+    # nothing to aggregate and Spark can send this side to all tasks or divide the pages of a large site.
+    by_site = write_stage(common.groupBy("_site").agg(F.collect_list("_key").alias("_common")), "common-lines")
     shown = F.size(F.filter(lines, lambda x: F.trim(x) != ""))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_common", _line_key(x)))
     left = F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import boilerplate, outliers, toxicity
@@ -53,6 +55,17 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert spark.range(1).select(boilerplate.host_of(F.lit("https://me@A.example.org:80/x"))).first()[0] == "a.example.org"
 
 
+def test_boilerplate_equals_brute_force_at_every_size(spark):
+    rng = random.Random(4)
+    rows = [(i, f"s{site}", "\n".join(rng.choice(["menu", " menu", "legal", "", *(f"line {k}" for k in range(40))]) for _ in range(rng.randint(0, 6))))
+            for i, site in enumerate(s for s in range(12) for _ in range(1 + s * 3))]
+    got = {r["id"]: r["text"] for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "id long, site string, text string"), "site", ratio=0.2).collect()}
+    for i, site, text in rows:
+        pages = {frozenset(x.strip(" ") for x in t.split("\n")) - {""} for _, s, t in rows if s == site}
+        holding = lambda line: sum(line.strip(" ") in p for p in pages)
+        assert got[i] == "\n".join(x for x in text.split("\n") if holding(x) <= max(1, 0.2 * len(pages)))
+
+
 def test_copies_of_a_page_are_no_boilerplate(spark):
     rows = [(i, "s", f"text {i}\nmenu") for i in range(60)] + [(i, "s", "a story\nits end\nmenu") for i in range(100, 140)]
     got = {r["id"]: r["text"] for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "id long, site string, text string"), "site").collect()}
