@@ -47,6 +47,11 @@ def _number_within_slices(
     )
 
 
+def hash_slice(natural_key: Sequence[str], slices: int) -> Column:
+    """The slice of a row in :func:`assign_hashed_keys`; rows of lower slices have lower numbers."""
+    return F.pmod(F.xxhash64(*natural_key), F.lit(slices)).cast("int")
+
+
 def assign_hashed_keys(
     df: DataFrame,
     natural_key: Sequence[str],
@@ -61,7 +66,7 @@ def assign_hashed_keys(
     slice. Hash slices stay balanced even when the key space is dense or clustered.
     """
     slices = slices or slices_for(df.count())
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*natural_key), F.lit(slices)).cast("int"))
+    sliced = df.withColumn("_slice", hash_slice(natural_key, slices))
     return _number_within_slices(sliced, list(natural_key), name, start_after)
 
 

@@ -34,6 +34,7 @@ from tallyhouse.operators import (
     views,
     warehouse,
 )
+from tallyhouse.operators.lines import COMPLETED
 from tallyhouse.plans import bootstrap as bootstrap_plan
 from tallyhouse.plans import ingest as ingest_plan
 from tallyhouse.plans import layouts, monthly
@@ -272,11 +273,6 @@ def load_dim_employee(spark: SparkSession, root: str, load_ts: dt.datetime | Non
     return _load_dimension("dim_employee", spark, root, out, load_ts)
 
 
-def _first_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None):
-    src = read_source(spark, root)
-    return src, warehouse.build_warehouse(src, _load_time(load_ts))
-
-
 def load_fact_sales(spark: SparkSession, root: str, load_ts: dt.datetime | None = None, out: str | None = None) -> DataFrame:
     """Refresh the dimensions stored under ``out`` and replace the fact stored beside them."""
     base = store.output_dir(spark, out, "dimensions")
@@ -301,11 +297,11 @@ def check_warehouse_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return warehouse.fact_preview(_first_load(spark, root)[1], n)
+    return warehouse.fact_preview(warehouse.build_preview_warehouse(read_source(spark, root), _load_time(None), n), n)
 
 
 def star_join_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    return warehouse.star_join_preview(_first_load(spark, root)[1], n)
+    return warehouse.star_join_preview(warehouse.build_preview_warehouse(read_source(spark, root), _load_time(None), n, by_order=True), n)
 
 
 def _reporting_load(spark: SparkSession, root: str, load_ts: dt.datetime | None = None) -> warehouse.Warehouse:
@@ -346,7 +342,9 @@ def estimate_buyers_by_slice(
 
 
 def _report(name: str, spark: SparkSession, root: str, filters: dict | None) -> DataFrame:
-    return reports.REPORTS[name](_reporting_load(spark, root), filters)
+    statuses = None if name in reports.ALL_STATUSES else [COMPLETED]
+    wh = warehouse.build_reporting_warehouse(read_source(spark, root), _load_time(None), statuses)
+    return reports.REPORTS[name](wh, filters)
 
 
 def report_executive_kpis(spark: SparkSession, root: str, filters: dict | None = None) -> DataFrame:

@@ -15,12 +15,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import calendar, money
 from tallyhouse.functions.calendar import ntz_literal
-from tallyhouse.functions.keys import assign_hashed_keys
+from tallyhouse.functions.keys import assign_hashed_keys, hash_slice, slices_for
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.lines import unique_lines, unique_orders
 from tallyhouse.sources import store
@@ -242,10 +242,9 @@ def load_fact_sales(src: Source, dims: Warehouse, load_ts: dt.datetime) -> DataF
     return conform(assign_hashed_keys(rows, ["order_detail_id"], "sales_key"), WAREHOUSE_SCHEMAS["fact_sales"])
 
 
-def build_warehouse(src: Source, load_ts: dt.datetime, previous: Warehouse | None = None) -> Warehouse:
-    """All six tables as lazy DataFrames, upserting into ``previous`` when given."""
+def _dimensions(src: Source, load_ts: dt.datetime, previous: Warehouse | None = None) -> Warehouse:
     prev = previous.table if previous is not None else (lambda name: None)
-    dims = Warehouse(
+    return Warehouse(
         dim_date=load_dim_date(src, prev("dim_date")),
         dim_customer=load_dim_customer(src, load_ts, prev("dim_customer")),
         dim_product=load_dim_product(src, load_ts, prev("dim_product")),
@@ -253,13 +252,35 @@ def build_warehouse(src: Source, load_ts: dt.datetime, previous: Warehouse | Non
         dim_employee=load_dim_employee(src, load_ts, prev("dim_employee")),
         fact_sales=None,
     )
+
+
+def build_warehouse(src: Source, load_ts: dt.datetime, previous: Warehouse | None = None) -> Warehouse:
+    """All six tables as lazy DataFrames, upserting into ``previous`` when given."""
+    dims = _dimensions(src, load_ts, previous)
     return Warehouse(**{**dims.__dict__, "fact_sales": load_fact_sales(src, dims, load_ts)})
 
 
-def build_reporting_warehouse(src: Source, load_ts: dt.datetime) -> Warehouse:
+def build_preview_warehouse(src: Source, load_ts: dt.datetime, n: int, by_order: bool = False) -> Warehouse:
+    """A first load whose fact holds only ``n`` rows: those with the smallest ``sales_key``, or with
+    ``by_order`` those of the smallest order ids.
+
+    The key follows from a row's hash slice and its line id, so the first rows are found without
+    numbering the fact. They have the keys of a full load, except that with ``by_order`` the keys only
+    keep their order.
+    """
+    dims = _dimensions(src, load_ts)
+    rows = fact_rows(src, dims, load_ts)
+    place = [*(["order_id"] if by_order else []), hash_slice(["order_detail_id"], slices_for(rows.count())), F.col("order_detail_id")]
+    # At most n rows are numbered here.
+    first = rows.orderBy(*place).limit(n).withColumn("sales_key", F.row_number().over(Window.orderBy(*place)))
+    return Warehouse(**{**dims.__dict__, "fact_sales": conform(first, WAREHOUSE_SCHEMAS["fact_sales"])})
+
+
+def build_reporting_warehouse(src: Source, load_ts: dt.datetime, statuses: Sequence[str] | None = None) -> Warehouse:
     """The star as reports see it, built in memory from ``src``: the same rows as a first load,
     but dimensions are keyed by their natural ids and the fact carries no ``sales_key``. Reports
-    show attributes and measures, never keys, so no numbering pass runs."""
+    show attributes and measures, never keys, so no numbering pass runs. With ``statuses`` the fact
+    holds only their orders, and no others are read."""
     dims = {
         "dim_date": load_dim_date(src),
         "dim_customer": load_dim_customer(src, load_ts, number_keys=False),
@@ -268,6 +289,8 @@ def build_reporting_warehouse(src: Source, load_ts: dt.datetime) -> Warehouse:
         "dim_employee": load_dim_employee(src, load_ts, number_keys=False),
     }
     partial = Warehouse(**dims, fact_sales=None)
+    if statuses is not None:
+        src = src.replace(order_headers=src.order_headers.where(F.col("order_status").isin(list(statuses))))
     return Warehouse(**dims, fact_sales=fact_rows(src, partial, load_ts))
 
 

@@ -51,3 +51,8 @@ def test_measures_group_like_totals(spark, sf001):
         F.sum("net_sales"), F.sum("total_orders")
     ).first()
     assert total["net_sales"] == per_year[0] and total["total_orders"] == per_year[1]
+
+
+def test_only_completed_orders_are_read(spark, sf0001):
+    plan = jobs.report_top_products(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(order_status,Completed)" in plan

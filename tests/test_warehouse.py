@@ -102,6 +102,14 @@ def test_reconcile_and_summary(spark, sf001):
     assert summary["fact_sales"] == rec["fact_sales"]["target_rows"]
 
 
+def test_previews_are_the_first_rows_of_a_full_load(spark, sf0001):
+    full = jobs.load_fact_sales(spark, sf0001).drop("dw_load_date")
+    preview = jobs.fact_preview(spark, sf0001)
+    assert spark_rows(preview.drop("dw_load_date")) == spark_rows(full.orderBy("sales_key").limit(20))
+    star = jobs.star_join_preview(spark, sf0001).select("order_id", "order_status", "quantity", "net_sales", "profit")
+    assert spark_rows(star) == spark_rows(full.orderBy("order_id", "sales_key").limit(20).select(star.columns))
+
+
 def test_previews(spark, sf001):
     preview = jobs.fact_preview(spark, sf001).collect()
     assert [r["sales_key"] for r in preview] == list(range(1, 21))
