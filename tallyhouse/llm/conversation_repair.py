@@ -18,6 +18,8 @@ from functools import cache, lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 REROLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
 #: Role before the next message: none, system, user, assistant; and the role that an edit gives next.
@@ -208,13 +210,10 @@ def _conversations(batches: Iterator[pa.RecordBatch], messages: bool) -> Iterato
 
 def _run(rows: DataFrame, columns: str, messages: bool) -> DataFrame:
     prepared = _with_symbols_first(rows)
-    schema = f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}"
-    empty = rows.sparkSession.createDataFrame([], schema).schema
+    schema = T.StructType([rows.schema["conv_id"], *T.StructType.fromDDL(columns).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        arrow, held = to_arrow_schema(empty), []
+        arrow, held = to_arrow_schema(schema), []
         for row in _conversations(batches, messages):
             held.append(row)
             if len(held) == 1000:
