@@ -4,6 +4,11 @@ A text is cut by the split pattern, and each distinct piece of a task is encoded
 become rows of (piece, position, token). A recursive query joins neighbouring tokens with the
 merge table and contracts, in every piece, the leftmost pair of the lowest rank, until no pair
 merges. Decoding joins the ids with the vocabulary and concatenates in order.
+
+Text without breaks gives pieces of any length. They are first cut between bytes that no token of the
+vocabulary joins. What is long even then contracts all places of its lowest pair in one step: while a
+pair has the lowest rank, merging it at one place never makes a pair of a lower rank, since the bytes
+of each token merge to that token by lower ranks alone.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _TEXTS_AT_ONCE = 512
 _MOST_PIECES = 500_000
 _ROWS_AT_ONCE = 250_000
+#: Bytes from which a piece contracts all places of a pair at once. Both ways give the same ids.
+_LONG_PIECE = 64
 
 # ``pos`` is a byte offset, so a token's neighbour stands ``skip`` (its length) further on. ``best``
 # packs rank, position and length of the pair to contract: the token at the position becomes the
@@ -50,6 +57,30 @@ WITH RECURSIVE step(piece, pos, token, done) AS (
 SELECT piece, token FROM step WHERE done ORDER BY piece, pos
 """
 
+# As above, but at every place of the piece's lowest rank. Where such pairs overlap, as in a run of one
+# letter, every second one counts, from the left.
+_CONTRACT_EVERYWHERE = """
+WITH RECURSIVE step(piece, pos, token, done) AS (
+    SELECT piece, pos, token, false FROM start
+    UNION ALL
+    SELECT piece, pos, CASE WHEN taken THEN merged ELSE token END, low IS NULL
+    FROM (
+        SELECT *, lag(taken, 1, false) OVER (PARTITION BY piece ORDER BY pos) AS gone
+        FROM (
+            SELECT *, (place - coalesce(max(CASE WHEN merged = low THEN NULL ELSE place END) OVER (PARTITION BY piece ORDER BY pos), 0)) % 2 = 1 AS taken
+            FROM (
+                SELECT piece, pos, token, merged, min(merged) OVER (PARTITION BY piece) AS low, row_number() OVER (PARTITION BY piece ORDER BY pos) AS place
+                FROM (
+                    SELECT piece, pos, token, lead(token) OVER (PARTITION BY piece ORDER BY pos) AS next_token
+                    FROM step WHERE NOT done
+                ) LEFT JOIN merges ON pair = (token::BIGINT << 32) | next_token
+            )
+        )
+    ) WHERE NOT gone
+)
+SELECT piece, token FROM step WHERE done ORDER BY piece, pos
+"""
+
 _DECODE = """
 SELECT text, string_agg(characters, '' ORDER BY pos) AS decoded
 FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
@@ -81,6 +112,12 @@ class BytePairs:
             self._database.register("given", table)
             self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self._bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
+        self._pairs, self._triples = np.zeros(1 << 16, dtype=bool), np.zeros(1 << 24, dtype=bool)
+        for token in self.ranks:
+            for i in range(len(token) - 2):
+                self._triples[int.from_bytes(token[i : i + 3])] = True
+            if len(token) == 2:
+                self._pairs[int.from_bytes(token)] = True
         self._chunks: dict[str, int] = {}
         self._pieces: dict[str, int] = {}
         self._forget()
@@ -132,13 +169,9 @@ class BytePairs:
         while first < len(open_):
             stop = max(first + 1, int(np.searchsorted(np.cumsum(sizes[first:]), _ROWS_AT_ONCE)) + first)
             part, size = open_[first:stop], sizes[first:stop]
-            raw = np.frombuffer(b"".join(pieces[i] for i in part), dtype=np.uint8)
-            piece = np.repeat(np.arange(len(part)), size)
-            pos = np.arange(len(raw)) - np.repeat(np.cumsum(size) - size, size)
-            self._database.register("start", pa.table({"piece": piece.astype(np.int32), "pos": pos, "token": self._bytes[raw]}))
-            found = self._database.execute(_CONTRACT).fetchnumpy()
-            lengths[part] = np.bincount(found["piece"], minlength=len(part))
-            merged.append(np.asarray(found["token"]).astype(np.uint32))
+            tokens, counts = self._contract(np.frombuffer(b"".join(pieces[i] for i in part), dtype=np.uint8), size)
+            lengths[part] = counts
+            merged.append(tokens)
             first = stop
         start = np.concatenate([[0], np.cumsum(lengths)])
         ids = np.empty(start[-1], dtype=np.uint32)
@@ -149,6 +182,31 @@ class BytePairs:
         ids[from_query] = np.concatenate(merged) if merged else single[:0]
         return ids, start
 
+    def _contract(self, raw: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces whose bytes are ``raw``, and the number of ids of each."""
+        starts = np.zeros(len(raw), dtype=bool)
+        starts[np.cumsum(sizes) - sizes] = True
+        # A token that joins two bytes is that pair or holds it with the byte before or after.
+        b = np.concatenate([[0], raw, [0]]).astype(np.int32)
+        triple = self._triples[(b[:-2] << 16) | (b[1:-1] << 8) | b[2:]]
+        starts[1:] |= ~(self._pairs[(b[1:-2] << 8) | b[2:-1]] | triple[:-1] | triple[1:])
+        first = np.flatnonzero(starts)
+        part_sizes = np.diff(np.append(first, len(raw)))
+        part = np.repeat(np.arange(len(first), dtype=np.int32), part_sizes)
+        pos = np.arange(len(raw)) - np.repeat(first, part_sizes)
+        long = np.repeat(part_sizes >= _LONG_PIECE, part_sizes)
+        found = []
+        for chosen, query in ((~long, _CONTRACT), (long, _CONTRACT_EVERYWHERE)):
+            if chosen.any():
+                self._database.register("start", pa.table({"piece": part[chosen], "pos": pos[chosen], "token": self._bytes[raw[chosen]]}))
+                found.append(self._database.execute(query).fetchnumpy())
+        parts, tokens = (np.concatenate([np.asarray(f[c]) for f in found]) for c in ("piece", "token"))
+        if len(found) > 1:
+            order = np.argsort(parts, kind="stable")
+            parts, tokens = parts[order], tokens[order]
+        piece = np.repeat(np.arange(len(sizes)), sizes)[first]
+        return tokens.astype(np.uint32), np.bincount(piece[parts], minlength=len(sizes))
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """Bytes of each text, given the ids of all texts in a row and the number of each."""
         text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)

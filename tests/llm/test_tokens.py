@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import tiktoken
@@ -45,6 +46,18 @@ def test_byte_pairs_round_trip(spark):
         assert r["decoded"] == texts[r["doc_id"]].encode()
 
 
+def test_byte_pairs_of_text_without_breaks():
+    encoding = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.read_ranks(RANKS), special_tokens={})
+    rng = random.Random(5)
+    words = [t.decode().strip() for t in byte_pairs.read_ranks(RANKS) if t.isascii() and t.strip().isalpha()]
+    texts = ["a" * n for n in (63, 64, 65, 1001, 300_000)] + ["ha" * 5001, "aab" * 999 + "a", " " * 3001 + "x", "=" * 70_001, "ไทยภาษา" * 300]
+    texts += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)), "".join(rng.choices("aehinorst", k=5_000)), "".join(rng.choices("ab", k=3_000))]
+    texts += ["".join(rng.choices(words, k=3_000)), "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(3_000))]
+    ids, counts = byte_pairs.BytePairs(RANKS).encode(texts)
+    for text, got in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
+        assert got.tolist() == encoding.encode_ordinary(text)
+
+
 def test_lengths_across_blocks(spark, tmp_path):
     files = {"a": [5, 5, 9, 9, 5, 5, 5, 5, 5, 5, 5, 9, 5], "b": [9], "c": [5, 5, 5, 5, 5], "d": []}
     rows = []
