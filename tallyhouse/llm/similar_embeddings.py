@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,12 +172,19 @@ def _tie_codes(radius: int):
     return run
 
 
-def _compare(length: int, cosine: float):
+def _by_length(table: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    """Rows whose vectors have the same length. A family is never split, as its vectors do."""
+    sizes = pc.list_value_length(table.column("embedding")).to_numpy()
+    lengths = np.unique(sizes).tolist()
+    for length in lengths:
+        yield length, (table if len(lengths) == 1 else table.filter(pa.array(sizes == length))).combine_chunks()
+
+
+def _compare(cosine: float):
     """For each vector of a task: the weight of those linked with it, and the smallest id reached."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_keys(batches, ["family", "left", "right"]):
-            table = table.combine_chunks()
+        for length, table in chain.from_iterable(map(_by_length, whole_keys(batches, ["family", "left", "right"]))):
             keys = [table.column(k).to_numpy() for k in ("family", "left", "right")]
             ids, weight, own = (table.column(k).to_numpy() for k in ("vec_id", "weight", "own"))
             rows, _ = unit_vectors(table.column("embedding").chunk(0), length)
@@ -199,36 +209,47 @@ def _compare(length: int, cosine: float):
     return run
 
 
+def _near_codes(classes: DataFrame, length: int, total: int, cosine: float) -> DataFrame:
+    """Links that tie together the vectors of one length that share a key and have near codes."""
+    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toArrow()
+    rows, _ = unit_vectors(sample.column("embedding").combine_chunks(), length)
+    centre, axes = principal_axes(rows)
+    bits, changes = axes.shape[1], bit_changes(rows, centre, axes, cosine)
+    key_bits, tables = _tables(total, bits, changes)
+    codes, radius = _code_radius(bits, changes)
+    rotations = learn_rotations(rows, centre, axes, max(codes, math.ceil(tables / (bits // key_bits))))
+    encoded = classes.mapInArrow(_encode(length, centre, rotations, key_bits, tables, codes), "table int, key long, vec_id long, code binary")
+    buckets = encoded.repartition("table", "key").sortWithinPartitions("table", "key")
+    return buckets.mapInArrow(_tie_codes(radius), LINKS)
+
+
 def similar_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors (vec_id, embedding, ...)``.
 
     Two vectors are linked if their cosine is at least ``cosine``; ``n_links`` counts the other
     vectors linked with one, equal ones included. ``component_id`` is the smallest ``vec_id``
     reachable over links; the vector that bears it is ``kept``. Vectors that are null, empty or
-    zero, hold nulls or numbers that are not finite, or have another length than most are linked
-    with nothing. Other columns are ignored. An empty table gives an empty result.
+    zero, or hold nulls or numbers that are not finite are linked with nothing. Vectors of different
+    lengths have no cosine and are never linked. Each length is searched on its own; those that only
+    a block of vectors or fewer have are compared as one family instead, which finds every link.
+    Other columns are ignored. An empty table gives an empty result.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    lengths = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
-    length, total = (lengths["n"], lengths["count"]) if lengths else (0, 0)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    usable = (F.size("embedding") == length) & finite & F.exists("embedding", lambda x: x != 0)
+    usable = finite & F.exists("embedding", lambda x: x != 0)
     classes = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"))
     classes = write_stage(classes, "vectors")
 
-    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toArrow()
-    if sample.num_rows:
-        rows, _ = unit_vectors(sample.column("embedding").combine_chunks(), length)
-        centre, axes = principal_axes(rows)
-        bits, changes = axes.shape[1], bit_changes(rows, centre, axes, cosine)
-        key_bits, tables = _tables(total, bits, changes)
-        codes, radius = _code_radius(bits, changes)
-        rotations = learn_rotations(rows, centre, axes, max(codes, math.ceil(tables / (bits // key_bits))))
-        encoded = classes.mapInArrow(_encode(length, centre, rotations, key_bits, tables, codes), "table int, key long, vec_id long, code binary")
-        buckets = encoded.repartition("table", "key").sortWithinPartitions("table", "key")
-        ties = components(buckets.mapInArrow(_tie_codes(radius), LINKS))
-    else:
+    length = F.size("embedding").alias("length")
+    lengths = classes.groupBy(length).agg(F.count("*").alias("n"), F.sum("weight").alias("total"), F.min("vec_id").alias("component"))
+    most = lengths.orderBy(F.desc("n"), "length").first()
+    if most is None:
         ties = classes.select(F.col("vec_id").alias("node"), F.col("vec_id").alias("component"))
+    else:
+        searched = (F.col("n") > BLOCK_VECTORS) | (F.col("length") == most["length"])
+        links = [_near_codes(classes.where(length == r["length"]), r["length"], r["total"], cosine) for r in lengths.where(searched).collect()]
+        others = classes.select(F.col("vec_id").alias("node"), length).join(lengths.where(~searched), "length")
+        ties = components(reduce(DataFrame.unionByName, links)).unionByName(others.select("node", "component").where("node <> component"))
 
     families = ties.unionByName(ties.select(F.col("component").alias("node"), "component").distinct())
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
@@ -238,7 +259,7 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     families = families.select("vec_id", "family", "own", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
     key = ["family", "left", "right"]
     meets = classes.join(families, "vec_id").repartition(*key).sortWithinPartitions(*key)
-    compared = write_stage(meets.mapInArrow(_compare(length, cosine), "a long, b long, n long"), "cosines")
+    compared = write_stage(meets.mapInArrow(_compare(cosine), "a long, b long, n long"), "cosines")
 
     counts = compared.groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("n"))
     found = components(compared).withColumnRenamed("node", "first_id")

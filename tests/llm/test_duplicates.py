@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import near_duplicates as near
+from tallyhouse.llm import similar_embeddings as similar_embeddings_module
 from tallyhouse.llm.components import components
 from tallyhouse.llm.passages import drop_repeated_passages
 from tallyhouse.llm.similar_embeddings import similar_embeddings
@@ -95,6 +96,18 @@ def test_similar_embeddings(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(n, len(rows)))
 
 
+@pytest.mark.parametrize("block", [4096, 20])
+def test_embeddings_of_several_lengths(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_embeddings_module, "BLOCK_VECTORS", block)  # with small blocks, both lengths are searched by codes
+    rng = np.random.default_rng(3)
+    long, short = rng.standard_normal((40, 16)), rng.standard_normal((15, 8))
+    vectors = [*np.concatenate([long, long[:5] * 2]).tolist(), *np.concatenate([short, short * 3]).tolist(), [1.0], [2.0], [-1.0], [1.0, 0.0]]
+    got = similar_embeddings(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    want = {40 + i: i for i in range(5)} | {60 + i: 45 + i for i in range(15)} | {76: 75}
+    assert {r["vec_id"]: r["component_id"] for r in got if not r["kept"]} == want
+    assert sum(r["n_links"] for r in got) == 2 * len(want)
+
+
 def test_embeddings_with_a_common_direction(spark):
     rng = np.random.default_rng(5)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
