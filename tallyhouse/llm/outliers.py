@@ -4,7 +4,8 @@ Every text is described by counts, and two plain rules reject texts that are too
 themselves. The other texts are compared with their peers of the same language and source: the
 minimum-covariance-determinant estimate takes centre and spread from the most consistent part of a
 group, so junk cannot widen its own tolerance, and texts far from the centre in Mahalanobis
-distance are rejected. All of it is DataFrame expressions.
+distance are rejected. Few texts tell little about their group, so each group is estimated as if
+it also held a fixed number of texts spread like the whole corpus. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from tallyhouse.llm.stages import write_stage
 SUPPORT = 0.75
 #: Passes that re-select the most central part and estimate again.
 STEPS = 4
-#: Groups of fewer texts are compared with all texts instead.
-LEAST_GROUP = 50
+#: Texts spread like the whole corpus that are added to each group's estimate.
+CORPUS_WEIGHT = 50
 #: Squared distance beyond which a text is rejected: the 99.9 % quantile of the chi-square
 #: distribution with as many degrees of freedom as there are ``FEATURES``.
 CUTOFF = 18.47
@@ -78,22 +79,42 @@ def _features() -> list[Column]:
     return [F.log((F.col("word_chars") + 5.0) / (words + 1.0)), rate("n_symbols"), rate("n_dup_lines"), rate("n_repeat_words")]
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group: mean of each feature and the Cholesky factor of their covariance."""
-    n = len(FEATURES)
-    pairs = [(i, j) for i in range(n) for j in range(i + 1)]
-    out = rows.groupBy("peers").agg(
+def _feature_pairs() -> list[tuple[int, int]]:
+    return [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """Per group: number of texts, mean of each feature and their covariance."""
+    return rows.groupBy("peers").agg(
+        F.count("*").alias("n"),
         *[F.avg(f).alias(f"mean_{i}") for i, f in enumerate(FEATURES)],
-        *[(F.covar_pop(FEATURES[i], FEATURES[j]) / _SHRINKAGE).alias(f"cov_{i}{j}") for i, j in pairs],
+        *[(F.covar_pop(FEATURES[i], FEATURES[j]) / _SHRINKAGE).alias(f"cov_{i}{j}") for i, j in _feature_pairs()],
+    )
+
+
+def _estimate(moments: DataFrame) -> DataFrame:
+    """Per group: centre and the Cholesky factor of the covariance, after ``CORPUS_WEIGHT`` texts with
+    the moments of the group ``all`` have joined the group's own."""
+    moments = write_stage(moments, "estimates")
+    corpus = moments.where("peers = 'all'").first()
+    if corpus is None:
+        corpus = {c: 0.0 for c in moments.columns}
+    own = F.col("n") / (F.col("n") + CORPUS_WEIGHT)
+    blend = lambda c: own * F.col(c) + (1 - own) * F.lit(corpus[c])
+    apart = [F.col(f"mean_{i}") - F.lit(corpus[f"mean_{i}"]) for i in range(len(FEATURES))]
+    out = moments.select(
+        "peers",
+        *[blend(f"mean_{i}").alias(f"mean_{i}") for i in range(len(FEATURES))],
+        *[(blend(f"cov_{i}{j}") + own * (1 - own) * apart[i] * apart[j]).alias(f"cov_{i}{j}") for i, j in _feature_pairs()],
     )
-    for i, j in pairs:
+    for i, j in _feature_pairs():
         rest = F.col(f"cov_{i}{j}")
         for k in range(j):
             rest = rest - F.col(f"low_{i}{k}") * F.col(f"low_{j}{k}")
         # What the features before leave of the variance is at least the least spread.
         value = F.sqrt(F.greatest(rest, F.lit(_LEAST_SPREAD[i] ** 2))) if i == j else rest / F.col(f"low_{j}{j}")
         out = out.withColumn(f"low_{i}{j}", value)
-    return out.drop(*[f"cov_{i}{j}" for i, j in pairs])
+    return out.drop(*[f"cov_{i}{j}" for i, j in _feature_pairs()])
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -116,27 +137,23 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     ``base_failed`` marks texts of fewer than 50 words and those with more than half of their words
     in repeated windows. The others are ``kept`` unless their squared ``distance`` exceeds
     ``cutoff``; for texts that failed it is null. A null text has no words. Null languages and
-    sources are values like others. Repeated rows count as often as they occur.
+    sources are values like others. Repeated rows count as often as they occur. An empty table gives an
+    empty result.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = statistics(docs.select(F.col("doc_id").cast("long"), "text", "lang", "source"))
     counts = write_stage(counts.withColumn("base_failed", failed), "statistics")
     passed = counts.where(~F.col("base_failed"))
-    sizes = passed.groupBy("lang", "source").count()
-    group = F.to_json(F.struct("lang", "source"))
-    large = sizes.where(F.col("count") >= LEAST_GROUP).select(group.alias("peers"))
-    described = passed.select("doc_id", group.alias("group"), *[f.alias(name) for f, name in zip(_features(), FEATURES)])
-    described = described.join(large.withColumnRenamed("peers", "group").withColumn("peers", F.col("group")), "group", "left")
-    described = write_stage(described.select("doc_id", F.coalesce("peers", F.lit("all")).alias("peers"), *FEATURES), "features")
+    described = passed.select("doc_id", F.to_json(F.struct("lang", "source")).alias("peers"), *[f.alias(name) for f, name in zip(_features(), FEATURES)])
+    described = write_stage(described, "features")
 
     # The first centre is the median and the first spread that between the quartiles.
-    every = described.unionByName(described.where("peers <> 'all'").withColumn("peers", F.lit("all")))
-    estimates = _start(every)
+    every = described.unionByName(described.withColumn("peers", F.lit("all")))
+    estimates = _estimate(_start(every))
     for _ in range(STEPS):
         near = _with_distance(every, estimates)
         bounds = near.groupBy("peers").agg(F.percentile_approx("distance", SUPPORT, 1000).alias("bound"))
-        estimates = _estimate(near.join(bounds, "peers").where("distance <= bound"))
-        estimates = write_stage(estimates, "estimates")
+        estimates = _estimate(_moments(near.join(bounds, "peers").where("distance <= bound")))
     judged = _with_distance(described, estimates).select("doc_id", "distance")
     judged = judged.groupBy("doc_id").agg(F.max("distance").alias("distance"))
     return (
@@ -149,10 +166,11 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 
 def _start(rows: DataFrame) -> DataFrame:
     """Medians as centres, and spreads taken from the quartiles without any correlation."""
-    quartiles = rows.groupBy("peers").agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FEATURES])
-    spread = lambda i, f: F.greatest((F.col(f)[2] - F.col(f)[0]) / 1.349, F.lit(_LEAST_SPREAD[i]))
+    quartiles = rows.groupBy("peers").agg(F.count("*").alias("n"), *[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f) for f in FEATURES])
+    spread = lambda f: (F.col(f)[2] - F.col(f)[0]) / 1.349
     return quartiles.select(
         "peers",
+        "n",
         *[F.col(f)[1].alias(f"mean_{i}") for i, f in enumerate(FEATURES)],
-        *[(spread(i, f) if i == j else F.lit(0.0)).alias(f"low_{i}{j}") for i, f in enumerate(FEATURES) for j in range(i + 1)],
+        *[(spread(FEATURES[i]) ** 2 if i == j else F.lit(0.0)).alias(f"cov_{i}{j}") for i, j in _feature_pairs()],
     )

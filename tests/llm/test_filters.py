@@ -46,6 +46,15 @@ def test_quality_rejects_many_symbols_alone(spark):
     assert not kept.pop(500) and all(kept.values())
 
 
+def test_quality_judges_groups_of_every_size(spark):
+    # Groups of 1 to 64 texts, each of its own source; the first text of each is full of symbols.
+    sizes = [1, 2, 4, 8, 16, 32, 64]
+    rows = [(n * 100 + i, " ".join(w + "#" * 3 * (i == 0) for w in prose(n * 100 + i, 150)), None, f"s{n}", 0) for n in sizes for i in range(n + 1)]
+    kept = {r["doc_id"]: r["kept"] for r in outliers.judge(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {i: i % 100 != 0 for i in kept} and len(kept) == len(rows)
+    assert outliers.judge(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "big" if i < 90 else "small", f"text {i}\n menu \n\nnews {i % 15}") for i in range(100)] + [(200, None, None), (201, "big", "")]
     got = {r["id"]: r for r in boilerplate.drop_boilerplate(spark.createDataFrame(rows, "id long, site string, text string"), "site", ratio=0.1).collect()}
