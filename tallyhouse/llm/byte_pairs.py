@@ -113,11 +113,11 @@ class BytePairs:
             self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self._bytes = np.array([self.ranks[bytes([i])] for i in range(256)], dtype=np.int32)
         self._pairs, self._triples = np.zeros(1 << 16, dtype=bool), np.zeros(1 << 24, dtype=bool)
-        for token in self.ranks:
-            for i in range(len(token) - 2):
-                self._triples[int.from_bytes(token[i : i + 3])] = True
-            if len(token) == 2:
-                self._pairs[int.from_bytes(token)] = True
+        self._pairs[[int.from_bytes(t) for t in self.ranks if len(t) == 2]] = True
+        raw = np.frombuffer(b"".join(self.ranks), dtype=np.uint8).astype(np.int32)
+        token = np.repeat(np.arange(len(self.ranks)), [len(t) for t in self.ranks])
+        triples = (raw[:-2] << 16) | (raw[1:-1] << 8) | raw[2:]
+        self._triples[triples[token[:-2] == token[2:]]] = True
         self._chunks: dict[str, int] = {}
         self._pieces: dict[str, int] = {}
         self._forget()
@@ -241,9 +241,15 @@ def _chunks(text: str) -> list[str]:
     return [p for p in _BEFORE_SPACE.split(text) if p]
 
 
+@lru_cache(maxsize=1)
+def _worker_pairs(path: str) -> BytePairs:
+    """One database for all tasks of a Python worker; later tasks find the pieces of earlier ones."""
+    return BytePairs(path)
+
+
 def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(path)
+        pairs = _worker_pairs(path)
         for whole in batches:
             for i in range(0, whole.num_rows, _TEXTS_AT_ONCE):
                 batch = whole.slice(i, _TEXTS_AT_ONCE)
@@ -257,7 +263,7 @@ def _encode(path: str):
 
 def _decode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(path)
+        pairs = _worker_pairs(path)
         for whole in batches:
             for i in range(0, whole.num_rows, _TEXTS_AT_ONCE):
                 batch = whole.slice(i, _TEXTS_AT_ONCE)
