@@ -4,6 +4,10 @@ The plans leave join strategy to Spark: adaptive execution broadcasts a side tha
 and splits a skewed partition (a hot product or customer) across tasks. These are Spark's
 defaults; setting them explicitly keeps a cluster profile from silently turning them off. The
 RocksDB state store keeps the streaming jobs' de-duplication and join state on local disk.
+
+A task that joins or sums up rows holds them in memory at many times their shuffled size. Spark merges
+shuffled blocks until a task reads 64 MB of them, so :func:`bound_tasks` lowers that size and deals the
+rows over enough blocks to reach it on large tables.
 """
 
 from __future__ import annotations
@@ -18,11 +22,23 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+TASK_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
+}
+
+
+def bound_tasks(spark: SparkSession) -> None:
+    """Keep the memory of a task the same however large the tables are. What the session chose itself stays."""
+    for key, value in TASK_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def builder(app_name: str, checkpoint_dir: str) -> SparkSession.Builder:
     """A session builder with the recommended settings and the shared checkpoint folder that the
     jobs write under."""
     b = SparkSession.builder.appName(app_name).config("spark.checkpoint.dir", checkpoint_dir)
-    for key, value in RECOMMENDED_SETTINGS.items():
+    for key, value in (RECOMMENDED_SETTINGS | TASK_SETTINGS).items():
         b = b.config(key, value)
     return b

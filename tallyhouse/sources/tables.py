@@ -11,6 +11,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyhouse.session import bound_tasks
+
 ID = T.LongType()
 MONEY = T.DecimalType(10, 2)
 PERCENT = T.DecimalType(5, 2)
@@ -245,7 +247,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, root: str) -> Source:
-    """Read all eight operational tables from a folder of ``<name>.parquet`` files."""
+    """Read all eight operational tables from a folder of ``<name>.parquet`` files.
+
+    The session's tasks are kept small, see :func:`tallyhouse.session.bound_tasks`."""
+    bound_tasks(spark)
     return Source(**{name: read_table(spark, root, name) for name in OPERATIONAL_SCHEMAS})
 
 
