@@ -3,9 +3,11 @@
 1. Each document becomes a set of word shingles. Documents with equal sets form one class, and
    one of them stands for it from here on.
 2. The set is reduced to ``TREES`` sequences of ``DEPTH`` minimum hashes. Each sequence is one
-   sort order of all documents. Neighbours with equal sequences are tied together, which puts
-   every run of such rows into one family, however long the run is.
-3. Inside each family the similarities are computed from the full sets. A family of more than
+   sort order of all documents. Neighbours with equal sequences form a run, however long it is.
+3. Documents of a run are tied into one family if at least ``LEAST_EQUAL`` of all their minimum hashes
+   are equal. Unlike texts that share a template also meet in runs, the more the larger the table is;
+   without this step they would grow into one family of everything.
+4. Inside each family the similarities are computed from the full sets. A family of more than
    ``BLOCK_SHINGLES`` shingles is cut into blocks, and every two blocks meet in one task.
 
 With 20 orders of depth 3, a pair at a similarity of 0.8 is missed once in a million cases, whatever
@@ -29,6 +31,8 @@ TREES = 20
 DEPTH = 3
 BLOCK_SHINGLES = 4_000_000
 _BINS = TREES * DEPTH
+# At a similarity of 0.8, 48 of 60 are expected to be equal; fewer than 30 are in one of ten million cases.
+LEAST_EQUAL = _BINS // 2
 _STEP = np.uint64((1 << 64) // _BINS + 1)
 _EDGES = np.arange(1, _BINS, dtype=np.uint64) * _STEP
 # For each bin, the order in which other bins are asked for a value when it is empty.
@@ -98,9 +102,8 @@ def _tie_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ids, tree = batch.column("doc_id").to_numpy(), batch.column("tree").to_numpy()
         flat = np.frombuffer(b"".join(batch.column("values").to_pylist()), dtype=np.uint16).reshape(-1, DEPTH)
         near = np.flatnonzero((flat[1:] == flat[:-1]).all(axis=1) & (tree[1:] == tree[:-1]))
-        none = pa.nulls(len(near))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[near + 1]), pa.array(ids[near]), none.cast(pa.int32()), none.cast(pa.binary())],
+            [pa.array(ids[near + 1]), pa.array(ids[near]), batch.column("tree").take(near), batch.column("values").take(near)],
             names=names,
         )
     for end in (first, before) if first is not None else ():
@@ -109,8 +112,37 @@ def _tie_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+def like_signatures(signatures: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect exactly the rows connected by pairs with ``LEAST_EQUAL`` equal values. A row is
+    compared with those that no link has reached yet."""
+    left, pool = np.arange(len(signatures)), signatures
+    reached: list[int] = []
+    while len(left):
+        if reached:
+            i = reached.pop()
+        else:
+            i = int(left[0])
+            left, pool = left[1:], pool[1:]
+        hit = np.count_nonzero(pool == signatures[i], axis=1) >= LEAST_EQUAL
+        if hit.any():
+            for j in left[hit].tolist():
+                reached.append(j)
+                yield i, j
+            left, pool = left[~hit], pool[~hit]
+
+
+def _link_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_keys(batches, ["run"]):
+        ids = table.column("doc_id").to_numpy()
+        signatures = np.frombuffer(b"".join(table.column("orders").to_pylist()), dtype=np.uint16).reshape(-1, _BINS)
+        starts = run_starts([table.column("run").to_numpy()])
+        links = [(ids[s + i], ids[s + j]) for s, e in zip(starts, np.append(starts[1:], len(ids))) for i, j in like_signatures(signatures[s:e])]
+        a, b = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
 def _neighbour_links(described: DataFrame) -> DataFrame:
-    """``(a, b)``: neighbours in any order that share all its values."""
+    """``(a, b)``: documents that share all values of an order and at least ``LEAST_EQUAL`` of all."""
     rows = described.select(
         "doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substring("orders", t * (2 * DEPTH) + 1, F.lit(2 * DEPTH)))).alias("tree", "values")
     )
@@ -120,7 +152,10 @@ def _neighbour_links(described: DataFrame) -> DataFrame:
     # Two rows per task are left to be tied: the ends of the ranges.
     ends = ties.where("b is null").select(F.col("a").alias("doc_id"), "tree", "values")
     across = ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(_tie_neighbours, out)
-    return ties.unionByName(across).where("b is not null and a <> b").select("a", "b")
+    ties = ties.unionByName(across).where("b is not null and a <> b")
+    runs = ties.select(F.xxhash64("tree", "values").alias("run"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    signed = runs.join(described.select("doc_id", "orders"), "doc_id")
+    return signed.repartition("run").sortWithinPartitions("run").mapInArrow(_link_runs, LINKS)
 
 
 def _families(links: DataFrame, sizes: DataFrame) -> DataFrame:

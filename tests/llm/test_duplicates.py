@@ -49,6 +49,14 @@ def test_pairs_in_large_families(spark, monkeypatch):
     assert all(got[1000 + i] == i for i in range(500))
 
 
+def test_unlike_texts_of_one_template_are_not_compared(spark):
+    template = prose(0, 50)
+    rows = [(i, " ".join(template + prose(i, 60))) for i in range(1, 1001)]  # each two have about 30% in common
+    schema = "doc_id long, n_shingles long, set_high long, set_low long, orders binary"
+    described = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(near._describe(4), schema)
+    assert near._neighbour_links(described).count() == 0
+
+
 def test_different_passages_around_one_phrase(spark):
     # The hash of these five words is small, so nearly all windows are filed under them.
     docs = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d w3 x"), "id").alias("text"))
