@@ -280,14 +280,20 @@ def build_reporting_warehouse(src: Source, load_ts: dt.datetime, statuses: Seque
     """The star as reports see it, built in memory from ``src``: the same rows as a first load,
     but dimensions are keyed by their natural ids and the fact carries no ``sales_key``. Reports
     show attributes and measures, never keys, so no numbering pass runs. With ``statuses`` the fact
-    holds only their orders, and no others are read."""
+    holds only their orders, and no others are read.
+
+    The customers and products are written first. Spark splits the rows of a hot key among tasks only
+    where it shuffles both sides of a join for that join, not where one side was just de-duplicated."""
     dims = {
         "dim_date": load_dim_date(src),
-        "dim_customer": load_dim_customer(src, load_ts, number_keys=False),
-        "dim_product": load_dim_product(src, load_ts, number_keys=False),
         "dim_branch": load_dim_branch(src, load_ts, number_keys=False),
         "dim_employee": load_dim_employee(src, load_ts, number_keys=False),
-    }
+    } | store.side_by_side(
+        {
+            "dim_customer": lambda: store.materialize(load_dim_customer(src, load_ts, number_keys=False)),
+            "dim_product": lambda: store.materialize(load_dim_product(src, load_ts, number_keys=False)),
+        }
+    )
     partial = Warehouse(**dims, fact_sales=None)
     if statuses is not None:
         src = src.replace(order_headers=src.order_headers.where(F.col("order_status").isin(list(statuses))))

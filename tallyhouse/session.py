@@ -7,7 +7,8 @@ RocksDB state store keeps the streaming jobs' de-duplication and join state on l
 
 A task that joins or sums up rows holds them in memory at many times their shuffled size. Spark merges
 shuffled blocks until a task reads 64 MB of them, so :func:`bound_tasks` lowers that size and deals the
-rows over enough blocks to reach it on large tables.
+rows over enough blocks to reach it on large tables. The rows of one hot product are one block however
+many there are, so joins split such blocks from a lower size on, also where that takes another shuffle.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ TASK_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1000",
 }
 
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def bound_tasks(spark: SparkSession) -> None:
     """Keep the memory of a task the same however large the tables are. What the session chose itself stays."""
-    for key, value in TASK_SETTINGS.items():
+    for key, value in (TASK_SETTINGS | SKEW_SETTINGS).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -39,6 +45,6 @@ def builder(app_name: str, checkpoint_dir: str) -> SparkSession.Builder:
     """A session builder with the recommended settings and the shared checkpoint folder that the
     jobs write under."""
     b = SparkSession.builder.appName(app_name).config("spark.checkpoint.dir", checkpoint_dir)
-    for key, value in (RECOMMENDED_SETTINGS | TASK_SETTINGS).items():
+    for key, value in (RECOMMENDED_SETTINGS | TASK_SETTINGS | SKEW_SETTINGS).items():
         b = b.config(key, value)
     return b

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tallyhouse.session import TASK_SETTINGS
+import datetime as dt
+
+from tallyhouse.operators.warehouse import build_reporting_warehouse
+from tallyhouse.session import SKEW_SETTINGS, TASK_SETTINGS
 from tallyhouse.sources.tables import read_source
 
 
@@ -18,3 +21,11 @@ def test_reading_tables_bounds_the_tasks(spark, sf0001):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_joins_may_split_the_rows_of_a_hot_product(spark, sf0001):
+    # Spark does not split a hot key where the other side of the join was de-duplicated in the same step.
+    wh = build_reporting_warehouse(read_source(spark, sf0001), dt.datetime(2024, 1, 1))
+    for dimension in (wh.dim_product, wh.dim_customer):
+        assert "Aggregate" not in dimension._jdf.queryExecution().optimizedPlan().toString()
+    assert all(spark.conf.get(key, None) is not None for key in SKEW_SETTINGS)
