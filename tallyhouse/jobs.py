@@ -39,6 +39,7 @@ from tallyhouse.plans import bootstrap as bootstrap_plan
 from tallyhouse.plans import ingest as ingest_plan
 from tallyhouse.plans import layouts, monthly
 from tallyhouse.plans import load as load_plan
+from tallyhouse.session import bound_tasks
 from tallyhouse.sources import seed, store
 from tallyhouse.streaming import orders as order_stream
 from tallyhouse.sources.tables import OPERATIONAL_SCHEMAS, WAREHOUSE_ORDER, WAREHOUSE_SCHEMAS, read_source, read_table, table_path
@@ -515,7 +516,7 @@ def write_orders_for_combined_lookups(spark: SparkSession, root: str, out: str |
 def _ingest_stream(spark: SparkSession, root: str, base: str) -> str:
     """Run the order-line stream over the folder's header and line files until it has consumed
     every available file; re-running with the same ``base`` resumes from its checkpoint."""
-    order_stream.use_disk_state(spark)
+    bound_tasks(spark)
     headers = order_stream.read_stream(spark, f"{root}/order_headers[.]parquet", "order_headers")
     details = order_stream.read_stream(spark, f"{root}/order_details[.]parquet", "order_details")
     sink = f"{base}/order_lines"
@@ -535,7 +536,6 @@ def stream_daily_completed_sales(spark: SparkSession, root: str, out: str | None
     tally once every available file has been consumed. Re-running with the same ``out`` resumes
     from its checkpoint."""
     base = store.output_dir(spark, out, "daily")
-    order_stream.use_disk_state(spark)
     headers = order_stream.read_stream(spark, f"{root}/order_headers[.]parquet", "order_headers")
     details = order_stream.read_stream(spark, f"{root}/order_details[.]parquet", "order_details")
     products = read_source(spark, root).products

@@ -2,8 +2,7 @@
 
 The plans leave join strategy to Spark: adaptive execution broadcasts a side that turns out small
 and splits a skewed partition (a hot product or customer) across tasks. These are Spark's
-defaults; setting them explicitly keeps a cluster profile from silently turning them off. The
-RocksDB state store keeps the streaming jobs' de-duplication and join state on local disk.
+defaults; setting them explicitly keeps a cluster profile from silently turning them off.
 
 A task that joins or sums up rows holds them in memory at many times their shuffled size. Spark merges
 shuffled blocks until a task reads 64 MB of them, so :func:`bound_tasks` lowers that size and deals the
@@ -20,7 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 TASK_SETTINGS = {

@@ -1,23 +1,26 @@
 """Structured Streaming ingest of order headers and lines.
 
-Both feeds are file streams read under their declared schemas. Each side drops repeated rows by
-key, the sides are joined on ``order_id`` (a stream-stream inner join, so a line that arrives
-before its order, or long after it, still joins once the order is known), and the result is
-appended to a Parquet table. The checkpoint folder records progress and join state: a stopped
-query restarts from it without losing or repeating rows, and the file sink commits each
-micro-batch exactly once.
-
-The daily tally runs on the same joined stream: each micro-batch is reduced to partial sums per
-(order day, order) and written under its batch id, and the tally adds the partials up.
+Both feeds are file streams read under their declared schemas, and one streaming query takes both. Each
+micro-batch first stores what arrived, as Parquet files under its batch id in the checkpoint folder. It
+then joins the lines to their orders: a joined line belongs to the batch in which the later of the two
+first arrived. So a line that arrives before its order, or long after it, joins once, and repeated rows
+add nothing.
+
+Neither feed has an event-time bound on lateness, so every row must be kept. The arrived rows take about
+as much disk as the feeds themselves. A later batch reads only those whose order ids are in the range of
+its own, and the files' statistics let it skip the others.
 
-Neither feed has an event-time bound on lateness, so no watermark is declared and the
-de-duplication and join state grow with the number of distinct orders and lines. On a cluster,
-run it with the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so that
-state lives on local disk rather than in executor memory.
+The checkpoint folder records progress. A stopped query restarts from it, and a retried micro-batch
+overwrites its own folders, so no row is lost or repeated.
+
+The daily tally runs on the same joined lines: each micro-batch is reduced to partial sums per
+(order day, order) and written under its batch id, and the tally adds the partials up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,21 +44,6 @@ LINE_COLUMNS = (
 )
 
 
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk unless the session chose a store itself.
-
-    The order streams keep state for every order and line, so the default in-memory store would
-    grow with the data until the executors run out of heap. Only Spark's default in-memory
-    provider is replaced; any other configured provider is left alone.
-    """
-    if spark.conf.get(STATE_STORE_KEY).endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
-
-
 def read_stream(
     spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -68,18 +56,58 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def joined_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Distinct lines joined to their distinct order, as a stream."""
-    orders = headers.dropDuplicates(["order_id"])
-    lines = details.dropDuplicates(["order_detail_id"])
-    return lines.join(orders, "order_id").select(*LINE_COLUMNS)
+FEEDS = ("order_headers", "order_details")
+ARRIVED_SCHEMA = T.StructType(
+    list({f.name: f for feed in FEEDS for f in OPERATIONAL_SCHEMAS[feed]}.values())
+    + [T.StructField("batch_id", T.LongType()), T.StructField("feed", T.StringType())]
+)
 
 
-def start_line_ingest(headers: DataFrame, details: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start appending joined, de-duplicated lines to the Parquet table at ``sink``."""
-    writer = joined_lines(headers, details).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+def _first_arrivals(arrived: DataFrame, feed: str, key: list[str], batch: str) -> DataFrame:
+    """Distinct rows of a feed with the ``batch`` that brought them first, partitioned by ``order_id``."""
+    others = [c for c in OPERATIONAL_SCHEMAS[feed].fieldNames() if c not in key]
+    rows = arrived.where(F.col("feed") == feed).select(*key, *others, "batch_id").repartition("order_id")
+    return rows.groupBy(*key).agg(F.min("batch_id").alias(batch), *[F.first(c).alias(c) for c in others])
+
+
+def joined_lines(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Distinct lines joined to their distinct order, of which one arrived first in this batch."""
+    arrived = arrived.where(F.col("batch_id") <= batch_id)
+    if batch_id:
+        ids = arrived.where(F.col("batch_id") == batch_id).agg(F.min("order_id"), F.max("order_id")).first()
+        arrived = arrived.where(F.col("order_id").between(*ids))
+    lines = _first_arrivals(arrived, "order_details", ["order_id", "order_detail_id"], "line_batch")
+    orders = _first_arrivals(arrived, "order_headers", ["order_id"], "order_batch")
+    joined = lines.join(orders, "order_id").where(F.greatest("line_batch", "order_batch") == batch_id)
+    return joined.select(*LINE_COLUMNS)
+
+
+def _start(
+    headers: DataFrame, details: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Start a query that hands the newly joined lines of every micro-batch to ``write``."""
+    spark = headers.sparkSession
+    kept = f"{checkpoint}/arrived"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("feed").parquet(f"{kept}/batch_id={batch_id}")
+        # Read in the session that started the query: a stream's own session has no adaptive execution.
+        write(joined_lines(spark.read.schema(ARRIVED_SCHEMA).parquet(kept), batch_id), batch_id)
+
+    feeds = [rows.withColumn("feed", F.lit(feed)) for feed, rows in zip(FEEDS, (headers, details))]
+    writer = feeds[0].unionByName(feeds[1], allowMissingColumns=True).writeStream.foreachBatch(run)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start(sink)
+    return writer.outputMode("append").start()
+
+
+def start_line_ingest(headers: DataFrame, details: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start appending joined, de-duplicated lines to the Parquet table at ``sink``, partitioned by ``batch_id``."""
+
+    def write_lines(lines: DataFrame, batch_id: int) -> None:
+        lines.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return _start(headers, details, write_lines, checkpoint, available_now)
 
 
 def completed_parts(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,12 +128,10 @@ def start_daily_tally(
     order) partial sums and written under ``parts/batch_id=<n>``. A retried micro-batch
     overwrites its own folder, so a restart never counts a line twice."""
 
-    def write_parts(batch: DataFrame, batch_id: int) -> None:
-        completed_parts(batch, products).write.mode("overwrite").parquet(f"{parts}/batch_id={batch_id}")
+    def write_parts(lines: DataFrame, batch_id: int) -> None:
+        completed_parts(lines, products).write.mode("overwrite").parquet(f"{parts}/batch_id={batch_id}")
 
-    writer = joined_lines(headers, details).writeStream.foreachBatch(write_parts).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start()
+    return _start(headers, details, write_parts, checkpoint, available_now)
 
 
 PARTS_SCHEMA = T.StructType(

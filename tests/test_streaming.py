@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -66,3 +67,25 @@ def test_tables_of_several_files(spark, sf0001):
     for name in ("order_headers", "order_details"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     assert_same_rows(spark_rows(jobs.stream_order_line_ingest(spark, folder)), spark_rows(jobs.stream_order_line_ingest(spark, sf0001)))
+
+
+def test_rows_that_arrive_again_in_later_batches_add_nothing(spark, sf0001):
+    """Every file is a micro-batch of its own, and both tables arrive twice."""
+    base = tempfile.mkdtemp(prefix="run-")
+    src = read_source(spark, sf0001)
+    for _ in range(2):
+        src.order_details.repartition(2).write.mode("append").parquet(f"{base}/lines")
+        src.order_headers.repartition(2).write.mode("append").parquet(f"{base}/headers")
+    headers = order_stream.read_stream(spark, f"{base}/headers", "order_headers", files_per_batch=1)
+    details = order_stream.read_stream(spark, f"{base}/lines", "order_details", files_per_batch=1)
+    order_stream.start_line_ingest(headers, details, f"{base}/sink", f"{base}/ckpt").awaitTermination()
+    stored = spark.read.parquet(f"{base}/sink")
+    assert stored.select("batch_id").distinct().count() > 1
+    assert_same_rows(spark_rows(stored.select(*order_stream.LINE_COLUMNS)), spark_rows(order_lines(src).select(*order_stream.LINE_COLUMNS)))
+
+
+def test_a_stream_takes_little_more_disk_than_its_feeds(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-")
+    jobs.stream_order_line_ingest(spark, sf001, out=out)
+    written = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(out) for f in files)
+    assert written < 5 * sum(os.path.getsize(f"{sf001}/{t}.parquet") for t in order_stream.FEEDS)
