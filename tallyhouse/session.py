@@ -31,10 +31,16 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A task that reads files also holds its rows in memory until it has sorted them by their next task.
+SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16MB"}
+
+# Customers and products are sent to every task up to this size, so that the lines need not move to be joined.
+JOIN_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "64MB"}
+
 
 def bound_tasks(spark: SparkSession) -> None:
     """Keep the memory of a task the same however large the tables are. What the session chose itself stays."""
-    for key, value in (TASK_SETTINGS | SKEW_SETTINGS).items():
+    for key, value in (TASK_SETTINGS | SKEW_SETTINGS | SCAN_SETTINGS | JOIN_SETTINGS).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -43,6 +49,6 @@ def builder(app_name: str, checkpoint_dir: str) -> SparkSession.Builder:
     """A session builder with the recommended settings and the shared checkpoint folder that the
     jobs write under."""
     b = SparkSession.builder.appName(app_name).config("spark.checkpoint.dir", checkpoint_dir)
-    for key, value in (RECOMMENDED_SETTINGS | TASK_SETTINGS | SKEW_SETTINGS).items():
+    for key, value in (RECOMMENDED_SETTINGS | TASK_SETTINGS | SKEW_SETTINGS | SCAN_SETTINGS | JOIN_SETTINGS).items():
         b = b.config(key, value)
     return b

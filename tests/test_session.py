@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tallyhouse.operators.warehouse import build_reporting_warehouse
-from tallyhouse.session import SKEW_SETTINGS, TASK_SETTINGS
+from tallyhouse.session import SCAN_SETTINGS, SKEW_SETTINGS, TASK_SETTINGS
 from tallyhouse.sources.tables import read_source
 
 
@@ -29,3 +29,10 @@ def test_joins_may_split_the_rows_of_a_hot_product(spark, sf0001):
     for dimension in (wh.dim_product, wh.dim_customer):
         assert "Aggregate" not in dimension._jdf.queryExecution().optimizedPlan().toString()
     assert all(spark.conf.get(key, None) is not None for key in SKEW_SETTINGS)
+
+
+def test_a_large_table_is_read_by_many_tasks(spark, sf0001):
+    for key in SCAN_SETTINGS:
+        spark.conf.unset(key)
+    read_source(spark, sf0001)
+    assert int(spark.conf.get("spark.sql.files.maxPartitionBytes").removesuffix("MB")) <= 16
