@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.operators import warehouse, warehouse_sql
+from tallyhouse.sources import store
 from tallyhouse.sources.tables import Warehouse, read_source
 from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
 
@@ -31,6 +32,15 @@ def test_fact_content_matches_reference_sql(spark, scale):
     assert fact.where(F.col("dw_load_date") != F.lit("2026-08-01 02:00:00").cast("timestamp_ntz")).count() == 0
 
 
+def test_amounts_are_not_stored_before_rows_have_numbers(spark, sf0001, monkeypatch):
+    stored, materialize = [], store.materialize
+    monkeypatch.setattr(store, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    wh = warehouse.build_warehouse(read_source(spark, sf0001), T1)
+    assert any("quantity" in columns for columns in stored)
+    assert not any("net_sales" in columns for columns in stored)
+    assert "net_sales" in wh.fact_sales.columns
+
+
 def test_dim_date_is_gap_free_and_named(spark, sf001):
     dim = jobs.load_dim_date(spark, sf001)
     span = dim.agg(F.min("full_date"), F.max("full_date"), F.count(F.lit(1))).first()
