@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import jobs
+from tallyhouse.plans import ingest
+from tallyhouse.sources.tables import read_source
 from tests.conftest import assert_same_rows, spark_rows
 
 READ_ONLY = [
@@ -56,3 +61,21 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(few, many)
+
+
+def test_ingest_moves_lines_by_their_order_only(spark, sf0001):
+    src = read_source(spark, sf0001)
+    parents = {"order_headers": src.order_headers, "products": src.products}
+    checked = ingest.check_table("order_details", src.order_details, parents, dict(ingest.LOAD_ORDER)["order_details"])
+    assert "hashpartitioning(order_detail_id" not in re.sub(r"#\d+L?", "", checked._jdf.queryExecution().executedPlan().toString())
+
+
+def test_ingest_rejects_lines_that_share_their_id_but_differ(spark, sf0001):
+    src = read_source(spark, sf0001)
+    parents = {"order_headers": src.order_headers, "products": src.products}
+    line = src.order_details.orderBy("order_detail_id").limit(1)
+    # Made up for the test: one line once more as it is, and once with another order.
+    lines = src.order_details.unionByName(line).unionByName(line.withColumn("order_id", F.col("order_id") + 1))
+    checked = ingest.check_table("order_details", lines, parents, dict(ingest.LOAD_ORDER)["order_details"])
+    conflicts = checked.where(F.array_contains("rejected_because", "conflicting_copies:order_detail_id"))
+    assert [r[0] for r in conflicts.select("order_detail_id").collect()] == [line.first()["order_detail_id"]] * 2
