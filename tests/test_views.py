@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
-from tallyhouse.operators import views_sql
-from tests.conftest import assert_matches_sql, data_root
+from tallyhouse.operators import views, views_sql
+from tallyhouse.sources import store
+from tallyhouse.sources.tables import read_source
+from tests.conftest import assert_matches_sql, assert_same_rows, data_root, spark_rows
 
 NAMES = ["vw_sales_details", "vw_order_summary", "vw_product_performance", "vw_inventory_status", "view_row_counts"]
 
@@ -25,3 +27,14 @@ def test_order_summary_totals_equal_details(spark, sf001):
     summary = jobs.vw_order_summary(spark, sf001).agg(F.sum("net_sales"), F.sum("product_lines")).first()
     assert details[0] == summary[0]
     assert details[1] == summary[1]
+
+
+def test_stored_orders_give_every_view_without_moving_again(spark, odd):
+    src = read_source(spark, odd)
+    sales = store.materialize(views.order_sales(src))
+    details, summary = views.details_of(src, sales), views.summary_of(src, sales)
+    for rows in (details, summary):
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    performance = views.product_performance(src, views.product_sales_of(src, sales))
+    for rows, view in ((details, views.vw_sales_details), (summary, views.vw_order_summary), (performance, views.vw_product_performance)):
+        assert_same_rows(spark_rows(rows), spark_rows(view(src)))
