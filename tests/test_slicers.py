@@ -40,3 +40,13 @@ def test_a_summary_counts_a_customer_once(spark):
     summaries = days.groupBy("order_date_key", "branch_id", "region", "category_id").agg(F.hll_sketch_agg("customer_id", slicers.SKETCH_BITS).alias("buyers"))
     assert summaries.agg(F.max(F.length("buyers"))).first()[0] <= 2**slicers.SKETCH_BITS + 64
     assert slicers.estimate_buyers(summaries, ["region"]).first()["buyers"] == pytest.approx(20_000, rel=0.05)
+
+
+def test_buyers_stay_where_they_are_for_every_choice(spark):
+    sales = spark.createDataFrame([(1, 2023, 1, 1, 5), (1, 2024, 1, 2, 5), (2, 2024, 1, 2, 6)], ["customer_key", *slicers.SLICERS])
+    told_apart = slicers._buyers_of_choices(sales)
+    after, _ = told_apart._jdf.queryExecution().executedPlan().toString().split("Generate", 1)
+    assert "Exchange" not in after
+    nobody_chosen = told_apart.where("order_year is null and branch_id is null and category_id is null")
+    assert sorted(r["customer_key"] for r in nobody_chosen.collect()) == [1, 2]
+    assert told_apart.count() == 22
