@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def test_ingest_counts_add_up(ingested, spark):
     assert reasons.count() > 0
 
 
+def test_checked_tables_are_stored_with_the_smaller_codec(ingested):
+    out, _ = ingested
+    files = glob.glob(f"{out}/checked/order_details/accepted=true/*.parquet")
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {store.CODEC.upper()}
+
+
 def test_publish_rerun_and_failed_load(spark, ingested):
     out, _ = ingested
     root = tempfile.mkdtemp(prefix="run-") + "/wh"
